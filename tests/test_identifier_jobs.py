@@ -69,6 +69,6 @@ def test_commission_round_trip(spark, sf001):
     dec = idj.decode_tags(both, "epc_text", keep=["upc_nbr", F.col("serial").alias("want_serial")])
     bad = dec.where(F.col("serial") != F.col("want_serial")).count()
     assert bad == 0 and dec.count() == 2 * tags.count() > 0
-    paired = tags.join(idj.decode_tags(tags.select("upc_nbr", F.col("hex").alias("epc_text")), "epc_text",
-                                       keep=["upc_nbr"]).select("upc_nbr", F.col("uri").alias("u2")), "upc_nbr")
-    assert paired.where(F.col("uri") != F.col("u2")).where(F.col("serial") == 0).count() == 0
+    hexes = idj.decode_tags(tags.select("upc_nbr", F.col("serial").alias("s"), "uri", F.col("hex").alias("epc_text")),
+                            "epc_text", keep=["upc_nbr", "s", F.col("uri").alias("want_uri")])
+    assert hexes.where(F.col("uri") != F.col("want_uri")).count() == 0
