@@ -4,6 +4,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 from tagflow.plans import sql
@@ -44,10 +45,10 @@ def _isnull(v):
 
 def _key(v):
     if _isnull(v):
-        return (0, "")
-    if isinstance(v, float):
-        return (1, round(v, 6))
-    return (1, str(v))
+        return (0, 0.0, "")
+    if isinstance(v, (int, float, np.integer, np.floating)) and not isinstance(v, bool):
+        return (1, round(float(v), 6), "")
+    return (2, 0.0, str(v))
 
 
 def frames_equal(got: pd.DataFrame, want: pd.DataFrame, rel=1e-9, abs_tol=1e-9):
