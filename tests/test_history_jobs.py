@@ -27,12 +27,18 @@ def test_approx_distinct_within_5_percent(spark, sf001):
         assert abs(r.approx_tags - n) <= 0.05 * n
 
 
+def _k(x):
+    return "<null>" if x is None or x != x else x
+
+
 def test_dwell_quantiles_are_actual_values_near_rank(spark, sf001):
     q = history_jobs.approx_dwell_quantiles(spark, sf001).toPandas()
     v = history_jobs.zone_dwell_times(spark, sf001).where(F.col("dwell_s").isNotNull()).toPandas()
-    groups = {k: sorted(g.dwell_s.tolist()) for k, g in v.fillna({"to_fac": "\0", "to_zone": "\0"}).groupby(["to_fac", "to_zone"])}
+    groups = {}
+    for r in v.itertuples():
+        groups.setdefault((_k(r.to_fac), _k(r.to_zone)), []).append(r.dwell_s)
     for r in q.itertuples():
-        g = groups[(r.to_fac if r.to_fac is not None else "\0", r.to_zone if r.to_zone is not None else "\0")]
+        g = sorted(groups[(_k(r.to_fac), _k(r.to_zone))])
         assert len(g) == r.visits
         for target, val in ((0.5, r.p50_s), (0.95, r.p95_s)):
             assert val in g
