@@ -126,3 +126,9 @@ def missing_tags(spark: SparkSession, root: str, as_of: str = settings.AS_OF,
     stale = F.col("last_obsv_time").isNull() | (micros("last_obsv_time") < micros(start))
     return (m.where(stale).join(seen, "epc_nbr", "left_anti")
             .select("epc_nbr", "zone_name", "facility", "upc_nbr", "last_obsv_time"))
+
+
+def co_travel_groups(spark: SparkSession, root: str, within_s: float = 2.0) -> DataFrame:
+    """Tags that crossed the same door together, as connected components."""
+    from tagflow.operators import graph
+    return graph.co_travel_groups(Tables(spark, root).crossing_hist, within_s)
