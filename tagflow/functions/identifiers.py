@@ -12,6 +12,8 @@ Everything here stays inside the JVM: ``conv``, bit shifts and masks,
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -244,3 +246,75 @@ def barcode_status(code) -> Column:
             .when(~n.isin(*GTIN_LENGTHS), "bad_length")
             .when(last == check_digit(body), "valid")
             .otherwise("bad_check"))
+
+
+# ---------------------------------------------------------------- staged forms
+# The expressions above nest deeply: a product code repeats its body once per
+# check-digit term.  For whole tables the steps below add one column per
+# stage instead, so every stage is computed once and generated code stays
+# small.
+
+def _tmp(prefix: str, name: str) -> str:
+    return f"_{prefix}_{name}"
+
+
+def with_check_digit(df, src: str, out: str, prefix: str = "cd"):
+    """Add ``out`` = check digit of the digit text in column ``src``."""
+    p13 = _tmp(prefix, "p13")
+    d = df.withColumn(p13, pad_at_least(F.col(src), 13))
+    total = None
+    for i in range(13):
+        term = F.substring(F.col(p13), i + 1, 1).try_cast("int") * F.lit(3 if i % 2 == 0 else 1)
+        total = term if total is None else total + term
+    return d.withColumn(out, ((F.lit(10) - total % 10) % 10).cast("string")).drop(p13)
+
+
+def with_sgtin_fields(df, id_col: str, prefix: str = "sg", uri: bool = True):
+    """Add ``_<prefix>_valid_hex``, ``_valid_uri`` (when ``uri``) and the
+    decoded filter, partition, company, item and serial of valid ids."""
+    c = F.col(id_col)
+    t = partial(_tmp, prefix)
+    d = (df.withColumn(t("hex24"), is_hex_24(c))
+         .withColumn(t("top"), F.when(F.col(t("hex24")), hex_top60(c)))
+         .withColumn(t("low"), F.when(F.col(t("hex24")), F.conv(F.substring(c, 16, 9), 16, 10).cast("long"))))
+    top, low = F.col(t("top")), F.col(t("low"))
+    hp = shift_right(top, F.lit(46)).bitwiseAND(F.lit(7))
+    d = d.withColumn(t("valid_hex"), F.coalesce(F.col(t("hex24")) & (shift_right(top, F.lit(52)) == SGTIN_HEADER)
+                                               & (hp <= 6), F.lit(False)))
+    vh = F.col(t("valid_hex"))
+    ci = shift_right(top, F.lit(2)).bitwiseAND(F.lit((1 << 44) - 1))
+    ib = by_partition(hp, ITEM_BITS)
+    hex_vals = {"filter": shift_right(top, F.lit(49)).bitwiseAND(F.lit(7)).cast("int"), "partition": hp.cast("int"),
+                "company": shift_right(ci, ib), "item": ci.bitwiseAND(shift_left(F.lit(1).cast("long"), ib) - 1),
+                "serial": shift_left(top.bitwiseAND(F.lit(3)), F.lit(36)).bitwiseOR(low)}
+    if uri:
+        d = d.withColumn(t("valid_uri"), ~vh & is_valid_uri(c))
+        u = uri_fields(c)
+        vu = F.col(t("valid_uri"))
+        for k in ("filter", "partition", "company", "item", "serial"):
+            d = d.withColumn(t(k), F.when(vh, hex_vals[k]).when(vu, u[k]))
+    else:
+        for k in ("filter", "partition", "company", "item", "serial"):
+            d = d.withColumn(t(k), F.when(vh, hex_vals[k]))
+    return d.drop(t("hex24"), t("top"), t("low"))
+
+
+def with_reference_upc(df, prefix: str, out: str):
+    """Add the reference product code from staged fields of ``prefix``."""
+    t = partial(_tmp, prefix)
+    p = F.col(t("partition"))
+    body = F.concat(pad_at_least(F.col(t("company")).cast("string"), F.lit(11) - p),
+                    F.when(p > 0, pad_at_least(F.col(t("item")).cast("string"), p)).otherwise(F.lit("")))
+    d = with_check_digit(df.withColumn(t("upc_body"), F.when(F.col(t("company")).isNotNull(), body)), t("upc_body"),
+                         t("upc_cd"), prefix + "u")
+    return d.withColumn(out, F.concat(F.col(t("upc_body")), F.col(t("upc_cd")))).drop(t("upc_body"), t("upc_cd"))
+
+
+def with_gtin14(df, prefix: str, out: str):
+    t = partial(_tmp, prefix)
+    p = F.col(t("partition"))
+    ct = pad_exactly(F.col(t("company")).cast("string"), F.lit(12) - p)
+    it = pad_exactly(F.col(t("item")).cast("string"), p + 1)
+    body = F.when(ct.isNotNull() & it.isNotNull(), F.concat(F.substring(it, 1, 1), ct, F.substring(it, 2, 7)))
+    d = with_check_digit(df.withColumn(t("g_body"), body), t("g_body"), t("g_cd"), prefix + "g")
+    return d.withColumn(out, F.concat(F.col(t("g_body")), F.col(t("g_cd")))).drop(t("g_body"), t("g_cd"))

@@ -55,19 +55,18 @@ def resolve_products(df: DataFrame, catalog: DataFrame, id_col: str = "epc_nbr",
     catalog match.  ``sgtin_only``: decoded ids only; other rows are dropped.
     ``catalog_only``: always the catalog match.
     """
-    valid = ids.is_valid_hex(F.col(id_col))
-    if mode == "sgtin_only":
-        out = df.where(valid).withColumn(upc_col, ids.hex_upc(F.col(id_col)))
-        return out.withColumn(method_col, F.lit("sgtin")) if method_col else out
-    if mode not in ("auto", "catalog_only"):
+    if mode not in ("auto", "catalog_only", "sgtin_only"):
         raise ValueError(f"unknown product mode {mode!r}")
-    matched = match_catalog(df, catalog, id_col, code_col="_code", line_col="_line")
-    if mode == "catalog_only":
-        use_hex = F.lit(False)
+    d = ids.with_sgtin_fields(df, id_col, "rp", uri=False)
+    valid = F.col("_rp_valid_hex")
+    if mode == "sgtin_only":
+        out = ids.with_reference_upc(d.where(valid), "rp", upc_col)
     else:
-        use_hex = valid
-    out = (matched.withColumn(upc_col, F.when(use_hex, ids.hex_upc(F.col(id_col))).otherwise(F.col("_code")))
-           .drop("_code", "_line"))
+        d = ids.with_reference_upc(d, "rp", "_rp_upc")
+        matched = match_catalog(d, catalog, id_col, code_col="_code", line_col="_line")
+        use_hex = valid if mode == "auto" else F.lit(False)
+        out = matched.withColumn(upc_col, F.when(use_hex, F.col("_rp_upc")).otherwise(F.col("_code")))
     if method_col:
-        out = out.withColumn(method_col, F.when(use_hex, "sgtin").otherwise("catalog"))
-    return out
+        out = out.withColumn(method_col, F.when(valid if mode != "catalog_only" else F.lit(False), "sgtin")
+                             .otherwise("catalog"))
+    return out.drop(*[c for c in out.columns if c.startswith("_rp_")], "_code", "_line")
