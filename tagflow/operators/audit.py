@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagflow.functions.times import US, bucket_index, bucket_start, seconds_between, utc_hour
@@ -49,29 +49,32 @@ def latency_percentiles(events: DataFrame, accuracy: int = 10000) -> DataFrame:
         "job_id", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
 
 
-def repeat_counts(df: DataFrame, group_cols: list[str], key_cols: list[str], order_col: str = "seq") -> DataFrame:
-    """Per ``group_cols`` group: how many rows repeat the key of an earlier row
-    (by ``order_col``) anywhere in the input.
-
-    Two aggregations instead of a self-join: first per (key, group), which
-    collapses the copies of a hot key map-side, then per key over that small
-    table to find which group holds the key's first row.
-    """
-    per = df.groupBy(*key_cols, *group_cols).agg(F.count(F.lit(1)).alias("_n"), F.min(order_col).alias("_first"))
-    firsts = per.groupBy(*key_cols).agg(F.min("_first").alias("_key_first"))
-    j = per.join(firsts, key_cols)
+def repeat_counts(df: DataFrame, group_col: str, keys: dict[str, Column], order_col: str = "seq") -> DataFrame:
+    """Per ``group_col`` value and key kind: how many rows repeat the key of
+    an earlier row (by ``order_col``) anywhere in the input.
+
+    One scan emits a (kind, key) row per key kind; then two aggregations
+    replace a self-join: first per (kind, key, group), which collapses the
+    copies of a hot key map-side, then per (kind, key) over that small table
+    to find the group holding the key's first row."""
+    kinds = F.explode(F.array(*[F.struct(F.lit(k).alias("kind"), v.cast("string").alias("key"))
+                                for k, v in keys.items()]))
+    e = df.select(group_col, order_col, kinds.alias("_k")).select(group_col, order_col, "_k.kind", "_k.key")
+    per = e.groupBy("kind", "key", group_col).agg(F.count(F.lit(1)).alias("_n"), F.min(order_col).alias("_first"))
+    firsts = per.groupBy("kind", "key").agg(F.min("_first").alias("_key_first"))
+    j = per.join(firsts, ["kind", "key"])
     return (j.withColumn("_rep", F.col("_n") - (F.col("_first") == F.col("_key_first")).cast("long"))
-            .groupBy(*group_cols).agg(F.sum("_rep").alias("repeats")))
+            .groupBy(group_col, "kind").agg(F.sum("_rep").alias("repeats"), F.sum("_n").alias("rows")))
 
 
 def duplicate_rates(events: DataFrame, feed: str, time_col: str) -> DataFrame:
     """Per arrival hour: accepted messages, repeats of an earlier body, and
     repeats of an earlier (tag, event time)."""
     d = events.withColumn("hour", utc_hour("arrived_at"))
-    msgs = d.groupBy("hour").agg(F.count(F.lit(1)).alias("messages"))
-    body = repeat_counts(d, ["hour"], ["body"])
-    same = repeat_counts(d, ["hour"], ["epc_nbr", time_col]).withColumnRenamed("repeats", "same_event")
-    return (msgs.join(body, "hour", "left").join(same, "hour", "left")
-            .select(F.lit(feed).alias("feed"), "hour", "messages",
-                    F.coalesce("repeats", F.lit(0)).cast("long").alias("repeats"),
-                    F.coalesce("same_event", F.lit(0)).cast("long").alias("same_event")))
+    event_key = F.concat_ws("|", F.col("epc_nbr"), F.unix_micros(time_col).cast("string"))
+    r = repeat_counts(d, "hour", {"body": F.col("body"), "event": event_key})
+    return (r.groupBy("hour").agg(
+        F.max(F.when(F.col("kind") == "body", F.col("rows"))).cast("long").alias("messages"),
+        F.max(F.when(F.col("kind") == "body", F.col("repeats"))).cast("long").alias("repeats"),
+        F.max(F.when(F.col("kind") == "event", F.col("repeats"))).cast("long").alias("same_event"))
+        .select(F.lit(feed).alias("feed"), "hour", "messages", "repeats", "same_event"))

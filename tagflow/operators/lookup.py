@@ -18,3 +18,15 @@ def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """
     n = df.limit(limit + 1).count()
     return F.broadcast(df) if n <= limit else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a coarse input over the cluster's cores before CPU-heavy work.
+
+    A large table already arrives in many splits and is returned as it is;
+    an input with fewer partitions than the default parallelism (one small
+    file, say) is redistributed round-robin."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tagflow import schemas
 from tagflow.functions.times import parse_iso_time
+from tagflow.operators.lookup import spread
 
 # A decimal number written as text, as the feeds send some coordinates.
 NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -41,12 +42,9 @@ def _number(v: Column, key: str, typ: str = "double", null_as_zero: bool = True)
     return F.coalesce(value, F.lit(0).cast(typ)) if null_as_zero else value
 
 
-def _with_checks(msgs: DataFrame) -> DataFrame:
-    """Parse each body once into a variant and derive the acceptance checks."""
-    v = F.call_function("try_parse_json", F.col("body"))
-    d = msgs.withColumn("_v", v)
-    v = F.col("_v")
-    is_object = v.isNotNull() & F.col("body").rlike(r"^\s*\{")
+def _reason(v: Column, body: Column) -> tuple[Column, Column]:
+    """(reject reason or null, parsed observation time) of a message."""
+    is_object = v.isNotNull() & body.rlike(r"^\s*\{")
     epc_type = F.call_function("schema_of_variant", F.call_function("variant_get", v, F.lit("$.epc")))
     epc = _get(v, "epc")
     has_epc = F.coalesce((epc_type == "STRING") & (epc != ""), F.lit(False))
@@ -54,7 +52,35 @@ def _with_checks(msgs: DataFrame) -> DataFrame:
     reason = (F.when(~F.coalesce(is_object, F.lit(False)), "malformed")
               .when(~has_epc, "no_epc")
               .when(time.isNull(), "no_time"))
-    return d.withColumn("_time", time).withColumn("_reason", reason)
+    return reason, time
+
+
+def _parsed(msgs: DataFrame, fields) -> DataFrame:
+    """Parse each body once and derive every output field and the reject
+    reason in one projection.
+
+    The row is passed through ``inline`` (a generator), which keeps Spark
+    from pushing the accept/reject filter beneath the projection and so
+    from parsing the JSON again inside the filter."""
+    d = spread(msgs).withColumn("_v", F.call_function("try_parse_json", F.col("body")))
+    v = F.col("_v")
+    reason, time = _reason(v, F.col("body"))
+    out = [F.col(c) for c in msgs.columns] + [e.alias(n) for n, e in fields(v, time)] + [reason.alias("_reason")]
+    return d.select(F.inline(F.array(F.struct(*out))))
+
+
+def _location_fields(zero_missing: bool):
+    def fields(v: Column, time: Column):
+        cols = [(name, _get(v, key)) for name, key in LOCATION_TEXT_FIELDS]
+        cols += [(name, _number(v, key, null_as_zero=zero_missing)) for name, key in LOCATION_NUMBER_FIELDS]
+        return cols + [("obsv_time", time), ("job_name", _get(v, "jobName"))]
+    return fields
+
+
+def _crossing_fields(v: Column, time: Column):
+    cols = [(name, _get(v, key)) for name, key in CROSSING_TEXT_FIELDS]
+    return cols + [("observation_time", time), ("confidence", _number(v, "confidence")),
+                   ("threshold_id", _threshold_id(v))]
 
 
 def parse_location_messages(msgs: DataFrame, zero_missing: bool = True, keep: list[str] | None = None) -> DataFrame:
@@ -63,25 +89,15 @@ def parse_location_messages(msgs: DataFrame, zero_missing: bool = True, keep: li
     ``zero_missing=False`` keeps missing coordinates as null instead of 0;
     ``keep`` names raw columns (such as ``body``) to carry along.
     """
-    d = _with_checks(msgs).where(F.col("_reason").isNull())
-    v = F.col("_v")
-    cols = {name: _get(v, key) for name, key in LOCATION_TEXT_FIELDS}
-    cols.update({name: _number(v, key, null_as_zero=zero_missing) for name, key in LOCATION_NUMBER_FIELDS})
-    cols["obsv_time"] = F.col("_time")
-    cols["job_name"] = _get(v, "jobName")
-    return d.select("seq", "arrived_at", *[cols[c].alias(c) for c in schemas.LOCATION_EVENT_COLUMNS[2:]], *(keep or []))
+    d = _parsed(msgs, _location_fields(zero_missing)).where(F.col("_reason").isNull())
+    return d.select(*schemas.LOCATION_EVENT_COLUMNS, *(keep or []))
 
 
 def parse_crossing_messages(msgs: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Accepted crossing messages as typed events (``schemas.CROSSING_EVENT``);
     missing confidence and threshold id become 0."""
-    d = _with_checks(msgs).where(F.col("_reason").isNull())
-    v = F.col("_v")
-    cols = {name: _get(v, key) for name, key in CROSSING_TEXT_FIELDS}
-    cols["observation_time"] = F.col("_time")
-    cols["confidence"] = _number(v, "confidence")
-    cols["threshold_id"] = _threshold_id(v)
-    return d.select("seq", "arrived_at", *[cols[c].alias(c) for c in schemas.CROSSING_EVENT_COLUMNS[2:]], *(keep or []))
+    d = _parsed(msgs, _crossing_fields).where(F.col("_reason").isNull())
+    return d.select(*schemas.CROSSING_EVENT_COLUMNS, *(keep or []))
 
 
 def _threshold_id(v: Column) -> Column:
@@ -91,9 +107,29 @@ def _threshold_id(v: Column) -> Column:
     return F.coalesce(as_dec.try_cast("long"), F.lit(0).cast("long"))
 
 
+def parse_with_reasons(msgs: DataFrame, feed: str) -> DataFrame:
+    """Every message with its raw columns, the parsed event fields, and
+    ``_reason`` (null when accepted): one parse for all of a feed's sinks."""
+    return _parsed(msgs, _location_fields(True) if feed == "location" else _crossing_fields)
+
+
+def accepted_events(parsed: DataFrame, feed: str) -> DataFrame:
+    cols = schemas.LOCATION_EVENT_COLUMNS if feed == "location" else schemas.CROSSING_EVENT_COLUMNS
+    return parsed.where(F.col("_reason").isNull()).select(*cols)
+
+
+def rejected_messages(parsed: DataFrame, feed: str) -> DataFrame:
+    return parsed.where(F.col("_reason").isNotNull()).select(
+        F.lit(feed).alias("feed"), "seq", "arrived_at", "body", F.col("_reason").alias("reason"))
+
+
+def _checked(msgs: DataFrame) -> DataFrame:
+    return _parsed(msgs, lambda v, time: [])
+
+
 def rejects(msgs: DataFrame, feed: str) -> DataFrame:
     """Messages a feed's parser does not accept, with the raw text and reason."""
-    d = _with_checks(msgs).where(F.col("_reason").isNotNull())
+    d = _checked(msgs).where(F.col("_reason").isNotNull())
     return d.select(F.lit(feed).alias("feed"), "seq", "arrived_at", "body", F.col("_reason").alias("reason"))
 
 
@@ -104,8 +140,8 @@ def split_rejects(msgs: DataFrame, feed: str) -> tuple[DataFrame, DataFrame]:
 
 
 def accepted_flag(msgs: DataFrame) -> DataFrame:
-    """Messages with a boolean ``accepted`` column, without full parsing."""
-    return _with_checks(msgs).select(*msgs.columns, F.col("_reason").isNull().alias("accepted"))
+    """Messages with a boolean ``accepted`` column, without extracting fields."""
+    return _checked(msgs).select(*msgs.columns, F.col("_reason").isNull().alias("accepted"))
 
 
 def read_messages(spark: SparkSession, path: str, fmt: str = "parquet", streaming: bool = False,
