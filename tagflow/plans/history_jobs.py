@@ -132,3 +132,17 @@ def co_travel_groups(spark: SparkSession, root: str, within_s: float = 2.0) -> D
     """Tags that crossed the same door together, as connected components."""
     from tagflow.operators import graph
     return graph.co_travel_groups(Tables(spark, root).crossing_hist, within_s)
+
+
+def hotspot_clusters(spark: SparkSession, root: str, cell_m: float = 2.0, density_factor: float = 3.0,
+                     min_reports: int = 5) -> DataFrame:
+    """Hotspots of dense activity per facility from every location report."""
+    from tagflow.operators import patterns
+    return patterns.hotspots(Tables(spark, root).location_hist, cell_m, density_factor, min_reports)
+
+
+def movement_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Per tag and day, how unusual its moves are for its product."""
+    from tagflow.operators import patterns
+    t = Tables(spark, root)
+    return patterns.movement_scores(t.location_hist, t.tag_master.select("epc_nbr", "upc_nbr"))
