@@ -33,8 +33,10 @@ def dwell_quantiles(visits: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 def tag_path_distance(events: DataFrame) -> DataFrame:
     """Distance per tag and UTC day over successive positions within the same
-    day and facility; reports at (0, 0) are skipped as missing."""
-    d = (events.where(~((F.col("to_x") == 0) & (F.col("to_y") == 0)) | F.col("to_x").isNull() | F.col("to_y").isNull())
+    day and facility; reports at (0, 0), with an unknown coordinate or with no
+    time are skipped as missing."""
+    known = F.col("to_x").isNotNull() & F.col("to_y").isNotNull() & F.col("obsv_time").isNotNull()
+    d = (events.where(known & ~((F.col("to_x") == 0) & (F.col("to_y") == 0)))
          .select("epc_nbr", "to_fac", "to_x", "to_y", "obsv_time")
          .withColumn("day", utc_day("obsv_time")))
     n = seq.neighbors(d, ["epc_nbr"], "obsv_time", carry=["to_fac", "to_x", "to_y", "day"], next_=False)

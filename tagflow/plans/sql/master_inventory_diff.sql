@@ -97,16 +97,12 @@ counts AS (
   SELECT CASE WHEN upc_nbr IS NULL OR upc_nbr = '' THEN 'ABSENT' ELSE upc_nbr END AS upc_nbr, CASE WHEN floor IS NULL OR floor = '' THEN 'ABSENT' ELSE floor END AS floor, CASE WHEN zone_name IS NULL OR zone_name = '' THEN 'ABSENT' ELSE zone_name END AS zone_name, CASE WHEN facility IS NULL OR facility = '' THEN 'ABSENT' ELSE facility END AS facility,
          count(*)::BIGINT AS qty
   FROM rm GROUP BY 1, 2, 3, 4),
-stored AS (SELECT upc_nbr, floor, zone_name, facility, max(last_updt_time) AS t FROM upc_inv_loc GROUP BY 1, 2, 3, 4),
-ups AS (
-  SELECT coalesce(c.upc_nbr, s.upc_nbr) AS upc_nbr, coalesce(c.floor, s.floor) AS floor,
-         coalesce(c.zone_name, s.zone_name) AS zone_name, coalesce(c.facility, s.facility) AS facility,
-         coalesce(c.qty, 0)::BIGINT AS qty,
-         CASE WHEN c.qty IS NOT NULL THEN TIMESTAMPTZ '2026-03-03 00:00:00+00' ELSE s.t END AS last_updt_time
-  FROM counts c FULL OUTER JOIN stored s
-    ON c.upc_nbr = s.upc_nbr AND c.floor = s.floor AND c.zone_name = s.zone_name AND c.facility = s.facility),
-inv AS (SELECT * FROM ups WHERE last_updt_time >= TIMESTAMPTZ '2026-03-03 00:00:00+00' - INTERVAL 7 DAY),
-old AS (SELECT upc_nbr, floor, zone_name, facility, coalesce(arg_max(qty, last_updt_time), 0) AS q FROM upc_inv_loc GROUP BY 1, 2, 3, 4)
+old AS (
+  SELECT upc_nbr, floor, zone_name, facility, coalesce(qty, 0) AS q
+  FROM (SELECT *, row_number() OVER (PARTITION BY upc_nbr, floor, zone_name, facility
+                                     ORDER BY last_updt_time DESC NULLS LAST, qty DESC NULLS LAST) AS rn
+        FROM upc_inv_loc)
+  WHERE rn = 1)
 SELECT coalesce(o.upc_nbr, c.upc_nbr) AS upc_nbr, coalesce(o.floor, c.floor) AS floor,
        coalesce(o.zone_name, c.zone_name) AS zone_name, coalesce(o.facility, c.facility) AS facility,
        coalesce(o.q, 0)::BIGINT AS old_qty, coalesce(c.qty, 0)::BIGINT AS new_qty,
