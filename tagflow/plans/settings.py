@@ -15,3 +15,4 @@ MISSING_PERIOD_SECONDS = 24 * 3600
 LOOKBACK_SECONDS = 10
 # Allowed lateness of streaming event times.
 STREAM_LATENESS = "2 days"
+REFRESH_SECONDS = 120
