@@ -196,7 +196,7 @@ def tag_uri(filt: Column, company: Column, item: Column, serial: Column, p: Colu
     return F.concat_ws(".", filt.cast("string"), company_text(company, p), item_text(item, p), serial.cast("string"))
 
 
-def reference_upc(company: Column, item: Column, p: Column) -> Column:
+def inventory_upc(company: Column, item: Column, p: Column) -> Column:
     """Product code used as the inventory key: company padded to at least
     11 - p digits, then (if p > 0) item padded to at least p digits, then the
     check digit.  Not the standard GTIN when the item has an indicator digit."""
@@ -215,9 +215,9 @@ def gtin14(company: Column, item: Column, p: Column) -> Column:
 
 
 def hex_upc(h) -> Column:
-    """Reference product code of a valid 24-hex id."""
+    """Inventory product code of a valid 24-hex id."""
     f = hex_fields(h)
-    return reference_upc(f["company"], f["item"], f["partition"])
+    return inventory_upc(f["company"], f["item"], f["partition"])
 
 
 def encode_hex(filt: Column, p: Column, company: Column, item: Column, serial: Column) -> Column:
@@ -299,8 +299,8 @@ def with_sgtin_fields(df, id_col: str, prefix: str = "sg", uri: bool = True):
     return d.drop(t("hex24"), t("top"), t("low"))
 
 
-def with_reference_upc(df, prefix: str, out: str):
-    """Add the reference product code from staged fields of ``prefix``."""
+def with_inventory_upc(df, prefix: str, out: str):
+    """Add the inventory product code from staged fields of ``prefix``."""
     t = partial(_tmp, prefix)
     p = F.col(t("partition"))
     body = F.concat(pad_at_least(F.col(t("company")).cast("string"), F.lit(11) - p),

@@ -60,9 +60,9 @@ def resolve_products(df: DataFrame, catalog: DataFrame, id_col: str = "epc_nbr",
     d = ids.with_sgtin_fields(df, id_col, "rp", uri=False)
     valid = F.col("_rp_valid_hex")
     if mode == "sgtin_only":
-        out = ids.with_reference_upc(d.where(valid), "rp", upc_col)
+        out = ids.with_inventory_upc(d.where(valid), "rp", upc_col)
     else:
-        d = ids.with_reference_upc(d, "rp", "_rp_upc")
+        d = ids.with_inventory_upc(d, "rp", "_rp_upc")
         matched = match_catalog(d, catalog, id_col, code_col="_code", line_col="_line")
         use_hex = valid if mode == "auto" else F.lit(False)
         out = matched.withColumn(upc_col, F.when(use_hex, F.col("_rp_upc")).otherwise(F.col("_code")))

@@ -19,7 +19,7 @@ def test_resolve_products_matches_sql(spark, sf001):
     assert check(state_jobs.resolve_products(spark, sf001), sf001, "resolve_products") > 0
 
 
-# Hand-worked ids: hex, URI body, reference upc, gtin14.
+# Hand-worked ids: hex, URI body, inventory upc, gtin14.
 VECTORS = [
     ("30340789000C0E42DFDC1C35", "1.0123456.012345.12345678901", "123456123458", "00123456123458"),
     ("3034F4E4E40C0E4000000001", "1.4012345.012345.1", "4012345123456", "04012345123456"),
