@@ -275,8 +275,8 @@ def with_sgtin_fields(df, id_col: str, prefix: str = "sg", uri: bool = True):
     c = F.col(id_col)
     t = partial(_tmp, prefix)
     d = (df.withColumn(t("hex24"), is_hex_24(c))
-         .withColumn(t("top"), F.when(F.col(t("hex24")), hex_top60(c)))
-         .withColumn(t("low"), F.when(F.col(t("hex24")), F.conv(F.substring(c, 16, 9), 16, 10).cast("long"))))
+         .withColumns({t("top"): F.when(F.col(t("hex24")), hex_top60(c)),
+                       t("low"): F.when(F.col(t("hex24")), F.conv(F.substring(c, 16, 9), 16, 10).cast("long"))}))
     top, low = F.col(t("top")), F.col(t("low"))
     hp = shift_right(top, F.lit(46)).bitwiseAND(F.lit(7))
     d = d.withColumn(t("valid_hex"), F.coalesce(F.col(t("hex24")) & (shift_right(top, F.lit(52)) == SGTIN_HEADER)
@@ -287,15 +287,14 @@ def with_sgtin_fields(df, id_col: str, prefix: str = "sg", uri: bool = True):
     hex_vals = {"filter": shift_right(top, F.lit(49)).bitwiseAND(F.lit(7)).cast("int"), "partition": hp.cast("int"),
                 "company": shift_right(ci, ib), "item": ci.bitwiseAND(shift_left(F.lit(1).cast("long"), ib) - 1),
                 "serial": shift_left(top.bitwiseAND(F.lit(3)), F.lit(36)).bitwiseOR(low)}
+    fields = ("filter", "partition", "company", "item", "serial")
     if uri:
         d = d.withColumn(t("valid_uri"), ~vh & is_valid_uri(c))
         u = uri_fields(c)
         vu = F.col(t("valid_uri"))
-        for k in ("filter", "partition", "company", "item", "serial"):
-            d = d.withColumn(t(k), F.when(vh, hex_vals[k]).when(vu, u[k]))
+        d = d.withColumns({t(k): F.when(vh, hex_vals[k]).when(vu, u[k]) for k in fields})
     else:
-        for k in ("filter", "partition", "company", "item", "serial"):
-            d = d.withColumn(t(k), F.when(vh, hex_vals[k]))
+        d = d.withColumns({t(k): F.when(vh, hex_vals[k]) for k in fields})
     return d.drop(t("hex24"), t("top"), t("low"))
 
 
