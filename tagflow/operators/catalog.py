@@ -32,19 +32,23 @@ def match_catalog(df: DataFrame, catalog: DataFrame, id_col: str = "epc_nbr",
     first 11 characters and the matched line is null.  One size-checked
     broadcast equi-join per prefix length: no shuffle of ``df``.
     """
-    cat = small_side(catalog.select("upc", "priority"))
+    # One lookup side for all four joins: an n-character prefix can only
+    # equal an n-character code, so the side needs no per-length filter, and
+    # Spark builds and broadcasts it once (the later joins reuse it).
+    side = small_side(catalog.select(F.col("upc").alias("_cat_upc"),
+                                     F.struct(F.col("priority").alias("p"), F.col("upc").alias("u")).alias("_cat_m")))
     out = df
     picks = []
     for n in PREFIX_LENGTHS:
-        side = cat.where(F.length("upc") == n).select(
-            F.col("upc").alias(f"_u{n}"), F.struct(F.col("priority").alias("p"), F.col("upc").alias("u")).alias(f"_m{n}"))
-        out = out.join(side, (F.length(F.col(id_col)) >= n) & (F.substring(F.col(id_col), 1, n) == F.col(f"_u{n}")), "left")
+        s = side.alias(f"_c{n}")
+        out = out.join(s, (F.length(F.col(id_col)) >= n) & (F.substring(F.col(id_col), 1, n) == F.col(f"_c{n}._cat_upc")), "left")
+        out = out.select(*[F.col(c) for c in df.columns], *picks, F.col(f"_c{n}._cat_m").alias(f"_m{n}"))
         picks.append(F.col(f"_m{n}"))
     best = F.least(*picks)
     out = out.withColumn("_best", best)
     out = out.withColumn(code_col, F.coalesce(F.col("_best.u"), F.substring(F.col(id_col), 1, FALLBACK_LENGTH)))
     out = out.withColumn(line_col, F.col("_best.p"))
-    return out.drop("_best", *[f"_u{n}" for n in PREFIX_LENGTHS], *[f"_m{n}" for n in PREFIX_LENGTHS])
+    return out.drop("_best", *[f"_m{n}" for n in PREFIX_LENGTHS])
 
 
 def resolve_products(df: DataFrame, catalog: DataFrame, id_col: str = "epc_nbr", mode: str = "auto",
