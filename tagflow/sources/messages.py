@@ -162,3 +162,15 @@ def read_messages(spark: SparkSession, path: str, fmt: str = "parquet", streamin
             r = r.option("maxFilesPerTrigger", max_files_per_trigger)
         return r.format(fmt).load(path)
     return spark.read.schema(schemas.MESSAGE).format(fmt).load(path)
+
+
+def read_location_events(spark: SparkSession, path: str, fmt: str = "parquet", streaming: bool = False,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """The location feed read from ``path`` (a batch or a stream) as accepted, typed events."""
+    return parse_location_messages(read_messages(spark, path, fmt, streaming, max_files_per_trigger))
+
+
+def read_crossings(spark: SparkSession, path: str, fmt: str = "parquet", streaming: bool = False,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """The crossing feed read from ``path`` (a batch or a stream) as accepted, typed events."""
+    return parse_crossing_messages(read_messages(spark, path, fmt, streaming, max_files_per_trigger))
