@@ -178,8 +178,9 @@ def cut(data: bytes, spans: list[dict] | None) -> tuple[bytes, int]:
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH, keep_first: bool = True) -> DataFrame:
-    """Each row as a struct with its bytes before (data) and after (kept) the cut, and n_spans.
+    """Each row as a struct with its bytes before (data) and after (kept) the cut, kept_text and n_spans.
 
+    A cut may fall inside a character; kept_text leaves out what remains of it.
     Later copies of a passage go and the first, by doc_id and position,
     stays; without ``keep_first`` every copy goes.  A null text is empty.
     Rows repeated in full are copies of each other, but as one document they
@@ -191,11 +192,12 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, keep_first: bool = Tr
             done = [cut(d.as_py(), s.as_py()) for d, s in zip(b.column("data"), b.column("spans"))]
             yield pa.RecordBatch.from_arrays(
                 [b.column("row"), b.column("data"), pa.array([d for d, _ in done], pa.binary()),
-                 pa.array([n for _, n in done], pa.int64())], ["row", "data", "kept", "n_spans"])
+                 pa.array([d.decode("utf-8", "ignore") for d, _ in done], pa.string()),
+                 pa.array([n for _, n in done], pa.int64())], ["row", "data", "kept", "kept_text", "n_spans"])
 
     joined = _keyed(docs).join(spans, _KEY, "left").select("row", "data", "spans")
     kind = joined.schema["row"].dataType.simpleString()
-    return joined.mapInArrow(apply, f"row {kind}, data binary, kept binary, n_spans long")
+    return joined.mapInArrow(apply, f"row {kind}, data binary, kept binary, kept_text string, n_spans long")
 
 
 def cut_repeats(spark: SparkSession, root: str) -> DataFrame:
