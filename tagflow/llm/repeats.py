@@ -195,7 +195,8 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, keep_first: bool = Tr
                  pa.array([d.decode("utf-8", "ignore") for d, _ in done], pa.string()),
                  pa.array([n for _, n in done], pa.int64())], ["row", "data", "kept", "kept_text", "n_spans"])
 
-    joined = _keyed(docs).join(spans, _KEY, "left").select("row", "data", "spans")
+    joined = _keyed(docs).select(*_KEY, "row").join(spans, _KEY, "left").select(
+        "row", F.coalesce("row.text", F.lit("")).cast("binary").alias("data"), "spans")
     kind = joined.schema["row"].dataType.simpleString()
     return joined.mapInArrow(apply, f"row {kind}, data binary, kept binary, kept_text string, n_spans long")
 
