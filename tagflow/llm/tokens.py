@@ -10,7 +10,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 # Words remembered per task; the memory starts anew when full.
-MEMORY = 400_000
+MEMORY = 1_000_000
 # White space between two spaces: only there a space may belong to a longer run of white space.
 _RUN = re.compile(r" \s* ")
 _CUT = re.compile(r"(?<=\S)(?= \S)")
