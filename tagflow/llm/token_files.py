@@ -1,7 +1,7 @@
 """Flat files of token ids with document offsets, for memory-mapped reading.
 
-A corpus is a folder with three files for each part: ``.ids`` (unsigned 32-bit
-integers, all documents in a row), ``.offsets`` (unsigned 64-bit, where each
+A corpus is a folder with three files for each part: ``.ids`` (unsigned
+integers of 16 bits, or 32 for a large vocabulary, all documents in a row), ``.offsets`` (unsigned 64-bit, where each
 document starts in the part, and the end) and ``.docs`` (signed 64-bit
 document ids; the smallest value stands for null).  All are little-endian.
 The table ``parts`` lists them with the ids and documents before each part."""
@@ -19,19 +19,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagflow.llm.common import read, stage
-from tagflow.llm.tokens import Encoder, vocabulary
+from tagflow.llm.tokens import Encoder, ids_of, vocabulary
 from tagflow.session import work_dir
 
 END_ID = 1
 NO_ID = np.iinfo(np.int64).min
-_PART = "part long, docs long, tokens long"
+_PART = "part long, docs long, tokens long, width long"
 _DOCUMENT = "doc_id long, start long, n_tokens long, ids_crc32 long"
 
 
 def write_token_files(docs: DataFrame, folder: str, path: str, end_id: int = END_ID, spaced: bool = False) -> DataFrame:
     """Tokenize all documents in the order of doc_id and write their files.
 
-    Returns the table of parts: part, docs, tokens, first_doc, first_token.
+    Returns the table of parts: part, docs, tokens, width (bytes of an id),
+    first_doc, first_token.
     Each document ends with ``end_id``; a null text has only that.  A task
     writes under a name of its own and renames at the end, so a repeated task
     replaces its files.  Documents with equal ids keep rows of their own."""
@@ -39,6 +40,7 @@ def write_token_files(docs: DataFrame, folder: str, path: str, end_id: int = END
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
         encoder, end = Encoder(path, spaced), np.array([end_id], "<u4").tobytes()
+        width = 2 if max(encoder.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
         part = TaskContext.get().partitionId()
         store, root = fs.FileSystem.from_uri(folder)
         names = [f"{root}/part-{part:06d}.{kind}" for kind in ("ids", "offsets", "docs")]
@@ -51,7 +53,7 @@ def write_token_files(docs: DataFrame, folder: str, path: str, end_id: int = END
                 starts = []
                 for text in batch.column("text"):
                     data = encoder.encode(text.as_py()) + end
-                    ids.write(data)
+                    ids.write(data if width == 4 else ids_of(data).astype("<u2").tobytes())
                     starts.append(n_ids)
                     n_ids += len(data) // 4
                 offsets.write(np.array(starts, "<u8").tobytes())
@@ -60,8 +62,8 @@ def write_token_files(docs: DataFrame, folder: str, path: str, end_id: int = END
             offsets.write(np.array([n_ids], "<u8").tobytes())
         for a, b in zip(own, names):
             store.move(a, b)
-        yield pa.RecordBatch.from_pydict({"part": [part], "docs": [n_docs], "tokens": [n_ids]},
-                                         pa.schema([(c, pa.int64()) for c in ("part", "docs", "tokens")]))
+        yield pa.RecordBatch.from_pydict({"part": [part], "docs": [n_docs], "tokens": [n_ids], "width": [width]},
+                                         pa.schema([(c, pa.int64()) for c in ("part", "docs", "tokens", "width")]))
 
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     parts = stage(ordered.mapInArrow(write, _PART), "parts")
@@ -81,16 +83,16 @@ def _mapped(store: fs.FileSystem, path: str, kind: str) -> np.ndarray:
 
 def read_token_files(parts: DataFrame, folder: str, rows: int = 10_000) -> DataFrame:
     """One row per stored document: doc_id, start (ids before it in the whole
-    corpus), n_tokens and the unsigned crc32 of its ids."""
+    corpus), n_tokens and the unsigned crc32 of its ids as 32-bit integers."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
         for row in (r for b in batches for r in b.to_pylist()):
             ids, offsets, keys = (_mapped(store, f"{root}/part-{row['part']:06d}.{kind}", t)
-                                  for kind, t in (("ids", "<u4"), ("offsets", "<u8"), ("docs", "<i8")))
+                                  for kind, t in (("ids", f"<u{row['width']}"), ("offsets", "<u8"), ("docs", "<i8")))
             for i in range(0, len(keys), rows):
                 at, end = offsets[i:i + rows + 1].astype("int64"), min(i + rows, len(keys))
-                crc = [zlib.crc32(ids[a:b]) for a, b in zip(at[:end - i], at[1:end - i + 1])]
+                crc = [zlib.crc32(ids[a:b].astype("<u4")) for a, b in zip(at[:end - i], at[1:end - i + 1])]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(keys[i:end], mask=keys[i:end] == NO_ID), pa.array(at[:end - i] + row["first_token"]),
                      pa.array(np.diff(at)), pa.array(crc, pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])

@@ -11,8 +11,8 @@ from tokenizers import Tokenizer
 
 # Words remembered per task; the memory starts anew when full.
 MEMORY = 1_000_000
-# White space between two spaces: only there a space may belong to a longer run of white space.
-_RUN = re.compile(r" \s* ")
+# Only in a longer run of white space does the vocabulary join one of its characters to the next.
+_RUN = re.compile(r"\s\s")
 _CUT = re.compile(r"(?<=\S)(?= \S)")
 
 
@@ -46,9 +46,9 @@ class _Known(dict):
 class Encoder:
     """Encodes texts piece by piece and remembers the ids of each piece.
 
-    A tokenizer of this kind never joins characters across a space that
-    follows one non-space and precedes another, so a text's ids are those of
-    its pieces in a row.  Most words recur, and only new ones are tokenized.
+    A tokenizer of this kind never joins characters across a single space or
+    line break between two words, so a text's ids are those of its pieces in
+    a row.  Most words recur, and only new ones are tokenized.
     ``spaced`` says that the vocabulary keeps the space before a word.
     Special tokens in a text become their ids, as for the whole text."""
 
@@ -63,10 +63,16 @@ class Encoder:
         """The ids of a text as little-endian unsigned 32-bit integers (null: none)."""
         if self.whole:
             return array("I", self.tokenizer.encode(text or "", add_special_tokens=False).ids).tobytes()
-        if self.spaced and text and _RUN.search(text):
+        text = text or ""
+        if not self.spaced:
+            return self.words.join(text.replace("\n", " ").split(" "))
+        if _RUN.search(text):
             return self.pieces.join(_CUT.split(text))
-        first, *rest = (text or "").split(" ")
-        return self.pieces.join([first]) + self.words.join(rest)
+        lines = []
+        for line in text.split("\n"):
+            first, *rest = line.split(" ")
+            lines.append(self.pieces.join([first]) + self.words.join(rest))
+        return self.pieces.join(["\n"]).join(lines)
 
 
 def ids_of(data: bytes) -> np.ndarray:
