@@ -25,8 +25,8 @@ SERIAL_LIMIT = 1 << 38
 COMPANY_BITS = [40, 37, 34, 30, 27, 24, 20]
 ITEM_BITS = [44 - b for b in COMPANY_BITS]
 
-HEX_24 = r"^[0-9A-Fa-f]{24}$"
-URI_SHAPE = r"^(urn:epc:tag:sgtin-96:)?([^.]*)\.([^.]*)\.([^.]*)\.([^.]*)$"
+HEX_24 = r"^[0-9A-Fa-f]{24}\z"
+URI_SHAPE = r"^(urn:epc:tag:sgtin-96:)?([^.]*)\.([^.]*)\.([^.]*)\.([^.]*)\z"
 
 GTIN_LENGTHS = (8, 12, 13, 14)
 
@@ -115,7 +115,7 @@ def uri_parts(u) -> dict[str, Column]:
 
 
 def _digits(s: Column) -> Column:
-    return s.rlike(r"^[0-9]+$")
+    return s.rlike(r"^[0-9]+\z")
 
 
 def uri_checks(u) -> dict[str, Column]:
@@ -124,7 +124,7 @@ def uri_checks(u) -> dict[str, Column]:
     p = uri_parts(u)
     shaped = F.coalesce(u.rlike(URI_SHAPE), F.lit(False))
     filter_ok = _digits(p["filter"]) & (p["filter"].try_cast("decimal(38,0)") <= 7)
-    digits_ok = (p["company"].rlike(r"^[0-9]{6,12}$") & _digits(p["item"]) & _digits(p["serial"])
+    digits_ok = (p["company"].rlike(r"^[0-9]{6,12}\z") & _digits(p["item"]) & _digits(p["serial"])
                  & ((F.length(p["company"]) + F.length(p["item"])) == 13))
     serial_ok = F.coalesce(p["serial"].try_cast("decimal(38,0)") < F.lit(SERIAL_LIMIT), F.lit(False))
     return {"shaped": shaped, "filter_ok": F.coalesce(filter_ok, F.lit(False)),
@@ -239,7 +239,7 @@ def barcode_status(code) -> Column:
     """'valid', 'bad_chars', 'bad_length' or 'bad_check' for a barcode, untrimmed."""
     code = _c(code)
     n = F.length(code)
-    digits_only = code.rlike(r"^[0-9]*$")
+    digits_only = code.rlike(r"^[0-9]*\z")
     body = F.substring(code, 1, n - 1)
     last = F.substring(code, n, 1)
     return (F.when(~digits_only, "bad_chars")

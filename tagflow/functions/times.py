@@ -11,8 +11,8 @@ DAY_US = 86400 * US
 
 # ISO-8601 date-time text accepted from the feeds: date, optional time with
 # any fraction, optional Z or +hh:mm / +hhmm / +hh offset.
-ISO_TIME = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?)?(Z|z|[+-]\d{2}(:?\d{2})?)?$"
-_HAS_OFFSET = r"(Z|z|[+-]\d{2}(:?\d{2})?)$"
+ISO_TIME = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?)?(Z|z|[+-]\d{2}(:?\d{2})?)?\z"
+_HAS_OFFSET = r"(Z|z|[+-]\d{2}(:?\d{2})?)\z"
 
 
 def col(c) -> Column:

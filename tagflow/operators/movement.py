@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagflow.functions.times import from_micros, micros, seconds_between, utc_day, utc_hour
+from tagflow.functions.times import from_micros, seconds_between, utc_day, utc_hour
 from tagflow.operators import sequence as seq
 
 
@@ -85,5 +85,4 @@ def heavy_hitters(events: DataFrame, share: float = 0.01) -> DataFrame:
 
 def recent_tags(times: DataFrame, time_col: str, start, end) -> DataFrame:
     """Distinct tags with a time in [start, end]."""
-    t = micros(time_col)
-    return times.where((t >= micros(start)) & (t <= micros(end))).select("epc_nbr").distinct()
+    return times.where(F.col(time_col).between(start, end)).select("epc_nbr").distinct()

@@ -134,11 +134,10 @@ def co_travel_groups(spark: SparkSession, root: str, within_s: float = 2.0) -> D
     return graph.co_travel_groups(Tables(spark, root).crossing_hist, within_s)
 
 
-def hotspot_clusters(spark: SparkSession, root: str, cell_m: float = 2.0, density_factor: float = 3.0,
-                     min_reports: int = 5) -> DataFrame:
+def hotspot_clusters(spark: SparkSession, root: str, cell_m: float = 2.0, density_factor: float = 3.0) -> DataFrame:
     """Hotspots of dense activity per facility from every location report."""
     from tagflow.operators import patterns
-    return patterns.hotspots(Tables(spark, root).location_hist, cell_m, density_factor, min_reports)
+    return patterns.hotspots(Tables(spark, root).location_hist, cell_m, density_factor)
 
 
 def movement_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -14,6 +14,8 @@ from tagflow.operators import catalog as cat
 from tagflow.operators import inventory as inv
 from tagflow.operators import state as st
 from tagflow.plans import settings
+from tagflow.session import work_dir
+from tagflow.sinks.snapshots import write_snapshot
 from tagflow.sources.catalog import catalog_table
 from tagflow.sources.tables import Tables
 
@@ -68,8 +70,9 @@ def refreshed_master(t: Tables, catalog: DataFrame | None = None, mode: str = "a
 
 
 def refresh_tag_master(spark: SparkSession, root: str) -> DataFrame:
-    """The refreshed tag master (see ``refreshed_master``)."""
-    return refreshed_master(Tables(spark, root))
+    """The refreshed tag master (see ``refreshed_master``), from the new snapshot that it is written to."""
+    master = refreshed_master(Tables(spark, root))
+    return spark.read.schema(master.schema).parquet(write_snapshot(master, work_dir(spark, "tag-master")))
 
 
 def count_inventory(spark: SparkSession, root: str) -> DataFrame:

@@ -20,7 +20,7 @@ from tagflow.functions.times import parse_iso_time
 from tagflow.operators.lookup import spread
 
 # A decimal number written as text, as the feeds send some coordinates.
-NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 LOCATION_TEXT_FIELDS = [("epc_nbr", "epc"), ("tag_id", "tagId"), ("job_id", "jobId"),
                         ("from_zone", "fromZone"), ("from_floor", "fromFloor"),
@@ -62,6 +62,8 @@ def _parsed(msgs: DataFrame, fields) -> DataFrame:
     The row is passed through ``inline`` (a generator), which keeps Spark
     from pushing the accept/reject filter beneath the projection and so
     from parsing the JSON again inside the filter."""
+    # An object that repeats a key is still an object; its last value counts.
+    msgs.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     d = spread(msgs).withColumn("_v", F.call_function("try_parse_json", F.col("body")))
     v = F.col("_v")
     reason, time = _reason(v, F.col("body"))
@@ -103,7 +105,7 @@ def parse_crossing_messages(msgs: DataFrame, keep: list[str] | None = None) -> D
 def _threshold_id(v: Column) -> Column:
     """An integer id from a JSON number or numeric text; anything else is 0."""
     text = _get(v, "thresholdId")
-    as_dec = F.when(text.rlike(NUMBER_TEXT), text.try_cast("double"))
+    as_dec = F.when(text.rlike(NUMBER_TEXT), text.try_cast("decimal(38,9)"))
     return F.coalesce(as_dec.try_cast("long"), F.lit(0).cast("long"))
 
 

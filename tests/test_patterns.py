@@ -10,16 +10,15 @@ from tagflow.plans import history_jobs
 from tagflow.sources.tables import Tables
 
 
-def _brute_hotspots(pdf, cell=2.0, factor=3.0, min_reports=5):
+def _brute_hotspots(pdf, cell=2.0, factor=3.0):
     pdf = pdf[pdf.to_x.notna() & pdf.to_y.notna() & ~((pdf.to_x == 0) & (pdf.to_y == 0))].copy()
     pdf["fac"] = pdf.to_fac.fillna("")
     pdf["cx"] = (pdf.to_x // cell).astype(int)
     pdf["cy"] = (pdf.to_y // cell).astype(int)
     out = []
     for fac, g in pdf.groupby("fac"):
-        counts = g.groupby(["cx", "cy"]).size()
-        mean = counts.mean()
-        dense = {k for k, n in counts.items() if n >= mean * factor and n >= min_reports}
+        counts = g.groupby(["cx", "cy"]).epc_nbr.nunique()
+        dense = {k for k, n in counts.items() if n >= min(counts.mean() * factor, counts.max())}
         seen = set()
         for start in sorted(dense):
             if start in seen:
@@ -46,7 +45,9 @@ def test_hotspots_match_brute_force(spark, sf001):
     got = history_jobs.hotspot_clusters(spark, sf001).toPandas()
     want = _brute_hotspots(events.select("epc_nbr", "to_fac", "to_x", "to_y").toPandas())
     have = sorted([(r.facility, r.cells, r.reports, r.tags) for r in got.itertuples()], key=lambda r: (r[0] or "", r[1], r[2], r[3]))
-    assert have == want and len(have) > 0
+    assert have == want
+    placed = events.where("to_x is not null and to_y is not null and not (to_x = 0 and to_y = 0)")
+    assert {r.facility for r in got.itertuples()} == {r.to_fac for r in placed.select("to_fac").distinct().collect()}
 
 
 def test_hotspots_on_built_rows(spark):
@@ -83,5 +84,15 @@ def test_movement_scores_flag_rare_moves(spark):
 
 def test_movement_anomaly_job_runs(spark, sf001):
     df = history_jobs.movement_anomaly_scores(spark, sf001)
-    rows = df.count()
-    assert rows > 0 and df.where("unusual").count() < rows
+    assert 0 < df.where("unusual").count() < df.count()
+
+
+def test_small_product_can_be_unusual(spark):
+    # Made-up moves: many tags of product P and four of Q go A->B; the fifth of Q wanders.
+    t = pd.Timestamp("2026-03-02 08:00:00").to_pydatetime()
+    rows = [(f"P{k}", "F", "A", "B", t) for k in range(120)] + [(f"Q{k}", "F", "A", "B", t) for k in range(4)]
+    rows += [("Q4", "F", "A", "C", t), ("Q4", "F", "C", "D", t)]
+    ev = spark.createDataFrame(rows, "epc_nbr string, to_fac string, from_zone string, to_zone string, obsv_time timestamp")
+    prod = ev.selectExpr("epc_nbr", "substr(epc_nbr, 1, 1) as upc_nbr").distinct()
+    out = {r.epc_nbr for r in patterns.movement_scores(ev, prod).where("unusual").collect()}
+    assert out == {"Q4"}
