@@ -77,16 +77,3 @@ def runs(df: DataFrame, keys: list[str], time_col: str, same: list[str], chunk_u
     boundary = F.col("_prev").isNull() | ~cont
     d = d.withColumn("_bt", F.when(boundary, micros(time_col)))
     return running_max(d, keys, time_col, "_bt", "_run_start_us", chunk_us=chunk_us).drop("_bt")
-
-
-def sessions(df: DataFrame, keys: list[str], time_col: str, gap_us: int, chunk_us: int = HOUR_US) -> DataFrame:
-    """Sessions: maximal runs of a key's rows whose consecutive times differ
-    by less than the gap.  One row per session: keys, session_start,
-    session_end (last time plus the gap) and reports."""
-    d = neighbors(df.select(*keys, time_col), keys, time_col, carry=[], chunk_us=chunk_us, next_=False)
-    t = micros(time_col)
-    boundary = F.col("_prev").isNull() | ((t - micros(F.col(f"_prev.{time_col}"))) >= F.lit(gap_us))
-    d = running_max(d.withColumn("_bt", F.when(boundary, t)), keys, time_col, "_bt", "_start", chunk_us=chunk_us)
-    g = d.groupBy(*keys, "_start").agg(F.max(t).alias("_last"), F.count(F.lit(1)).alias("reports"))
-    return g.select(*keys, F.timestamp_micros("_start").alias("session_start"),
-                    F.timestamp_micros(F.col("_last") + F.lit(gap_us)).alias("session_end"), "reports")
