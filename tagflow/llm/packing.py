@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagflow.llm.common import read, running_totals, stage
-from tagflow.llm.tokens import Encoder, vocabulary
+from tagflow.llm.tokens import shared_encoder, vocabulary
 
 CAPACITY = 2048
 END_ID = 0
@@ -28,7 +28,7 @@ def token_pieces(docs: DataFrame, path: str, capacity: int = CAPACITY, end_id: i
     of a cut document are full sequences but for the first."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = Encoder(path, spaced), np.array([end_id], "<u4").tobytes()
+        encoder, end = shared_encoder(path, spaced), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagflow.llm.common import read, stage
-from tagflow.llm.tokens import Encoder, ids_of, vocabulary
+from tagflow.llm.tokens import ids_of, shared_encoder, vocabulary
 from tagflow.session import work_dir
 
 END_ID = 1
@@ -39,7 +39,7 @@ def write_token_files(docs: DataFrame, folder: str, path: str, end_id: int = END
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
-        encoder, end = Encoder(path, spaced), np.array([end_id], "<u4").tobytes()
+        encoder, end = shared_encoder(path, spaced), np.array([end_id], "<u4").tobytes()
         width = 2 if max(encoder.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
         part = TaskContext.get().partitionId()
         store, root = fs.FileSystem.from_uri(folder)

@@ -5,15 +5,19 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
-# Words remembered per task; the memory starts anew when full.
-MEMORY = 1_000_000
+# Words remembered by each worker process in one memory; when it is full, only words that recur are carried over.
+MEMORY = 500_000
 # Only in a longer run of white space does the vocabulary join one of its characters to the next.
 _RUN = re.compile(r"\s\s")
 _CUT = re.compile(r"(?<=\S)(?= \S)")
+# Marks that end a word; both vocabularies part them from the letter before.  An apostrophe may join it, and a bar may
+# belong to a special token.
+_MARKS = re.compile(r"""(?<=[A-Za-zÀ-ÖØ-öø-ɏ])[!"#$%&()*+,\-./:;<=>?@\[\\\]^_`{}~]+$""")
 
 
 def vocabulary(name: str) -> str:
@@ -22,25 +26,36 @@ def vocabulary(name: str) -> str:
 
 
 class _Known(dict):
-    """Ids of each piece met so far, as little-endian unsigned 32-bit integers."""
+    """Ids of each piece met so far, as little-endian unsigned 32-bit integers.
 
-    def __init__(self, tokenizer: Tokenizer, before: str = ""):
+    ``before`` stands before each piece when it is tokenized.  With ``marks``,
+    which holds the ids of closing marks, a word is tokenized once, whatever
+    marks follow it."""
+
+    def __init__(self, tokenizer: Tokenizer, before: str = "", marks: _Known | None = None):
         super().__init__()
-        self.tokenizer, self.before = tokenizer, before
+        self.tokenizer, self.before, self.marks, self.old = tokenizer, before, marks, {}
 
     def join(self, pieces: list[str]) -> bytes:
-        try:
-            return b"".join(map(self.__getitem__, pieces))
-        except KeyError:
-            self._learn(pieces)
-            return b"".join(map(self.__getitem__, pieces))
-
-    def _learn(self, pieces: list[str]) -> None:
+        found = list(map(self.get, pieces))
+        if None in found:
+            at = [i for i, ids in enumerate(found) if ids is None]
+            self._learn({pieces[i] for i in at})
+            for i in at:
+                found[i] = self[pieces[i]]
+        return b"".join(found)
+
+    def _learn(self, new: set[str]) -> None:
         if len(self) > MEMORY:
+            self.old = dict(self)
             self.clear()
-        new = [p for p in set(pieces) if p not in self]
-        found = self.tokenizer.encode_batch_fast([self.before + p for p in new], add_special_tokens=False)
-        self.update(zip(new, (array("I", e.ids).tobytes() for e in found)))
+        marked = {p: m.start() for p in new if (m := _MARKS.search(p))} if self.marks is not None else {}
+        plain = {p[:marked.get(p)] for p in new}
+        self.update([(p, self.old[p]) for p in plain if p in self.old])
+        unknown = [p for p in plain if p not in self]
+        found = self.tokenizer.encode_batch_fast([self.before + p for p in unknown], add_special_tokens=False)
+        self.update(zip(unknown, (array("I", e.ids).tobytes() for e in found)))
+        self.update([(p, self[p[:at]] + self.marks.join([p[at:]])) for p, at in marked.items()])
 
 
 class Encoder:
@@ -57,7 +72,8 @@ class Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer, self.spaced = Tokenizer.from_file(path), spaced
         self.whole = any(" " in t.content for t in self.tokenizer.get_added_tokens_decoder().values())
-        self.pieces, self.words = _Known(self.tokenizer), _Known(self.tokenizer, " " if spaced else "")
+        marks = _Known(self.tokenizer)
+        self.pieces, self.words = (_Known(self.tokenizer, before, marks) for before in ("", " " if spaced else ""))
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers (null: none)."""
@@ -75,5 +91,11 @@ class Encoder:
         return self.pieces.join(["\n"]).join(lines)
 
 
+@lru_cache(maxsize=2)
+def shared_encoder(path: str, spaced: bool) -> Encoder:
+    """One encoder for all tasks that a worker process runs, so that each starts from the words of those before."""
+    return Encoder(path, spaced)
+
+
 def ids_of(data: bytes) -> np.ndarray:
     return np.frombuffer(data, "<u4")

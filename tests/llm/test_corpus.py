@@ -12,7 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tagflow.llm import (classifier, mixing, near_copies, neighbours, packing, quality, repeats, sharding, token_files,
-                         urls)
+                         tokens, urls)
 from tagflow.llm.tokens import Encoder, ids_of, vocabulary
 from tagflow.session import work_dir
 
@@ -44,13 +44,21 @@ def _texts():
 
 
 def test_encoder_equals_whole_text_encoding():
-    odd = ["", " ", "  ", " a", "a ", "a  b", "a \n b", " \n  x", "a\n\n b", "it's 'tis", "x\u00a0 y", "a\nB c\n", "<|endoftext|> a"]
+    odd = ["", " ", "  ", " a", "a ", "a  b", "a \n b", " \n  x", "a\n\n b", "it's 'tis", "x\u00a0 y", "a\nB c\n", "<|endoftext|> a",
+           "end. (End), end", "x<|endoftext|>", "x<|endoftext|>. y", "it's. 's, a_b_ é, e\u0301, 5, a5. A-b-, \"q\"? ½! l'!", "a\u0338> b>\u0338"]
     for name, spaced in (("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)):
         whole, own = Tokenizer.from_file(vocabulary(name)), Encoder(vocabulary(name), spaced)
         for t in [*odd, *(t for _, t in _texts())]:
             assert ids_of(own.encode(t)).tolist() == whole.encode(t, add_special_tokens=False).ids
 
 
+def test_encoder_with_a_full_memory_equals_whole_text_encoding(monkeypatch):
+    monkeypatch.setattr(tokens, "MEMORY", 50)
+    whole, own = Tokenizer.from_file(vocabulary("byte_bpe_50k.json")), Encoder(vocabulary("byte_bpe_50k.json"), True)
+    for _, t in [*_texts(), *_texts()]:
+        assert ids_of(own.encode(t)).tolist() == whole.encode(t, add_special_tokens=False).ids
+
+
 def test_similar_documents_match_brute_force(docs):
     sets = []
     for _, t in _texts():
