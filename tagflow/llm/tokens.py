@@ -28,13 +28,12 @@ def vocabulary(name: str) -> str:
 class _Known(dict):
     """Ids of each piece met so far, as little-endian unsigned 32-bit integers.
 
-    ``before`` stands before each piece when it is tokenized.  With ``marks``,
-    which holds the ids of closing marks, a word is tokenized once, whatever
-    marks follow it."""
+    With ``marks``, which holds the ids of closing marks, a word is tokenized
+    once, whatever marks follow it."""
 
-    def __init__(self, tokenizer: Tokenizer, before: str = "", marks: _Known | None = None):
+    def __init__(self, tokenizer: Tokenizer, marks: _Known | None = None):
         super().__init__()
-        self.tokenizer, self.before, self.marks, self.old = tokenizer, before, marks, {}
+        self.tokenizer, self.marks, self.old = tokenizer, marks, {}
 
     def join(self, pieces: list[str]) -> bytes:
         found = list(map(self.get, pieces))
@@ -53,7 +52,7 @@ class _Known(dict):
         plain = {p[:marked.get(p)] for p in new}
         self.update([(p, self.old[p]) for p in plain if p in self.old])
         unknown = [p for p in plain if p not in self]
-        found = self.tokenizer.encode_batch_fast([self.before + p for p in unknown], add_special_tokens=False)
+        found = self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False)
         self.update(zip(unknown, (array("I", e.ids).tobytes() for e in found)))
         self.update([(p, self[p[:at]] + self.marks.join([p[at:]])) for p, at in marked.items()])
 
@@ -72,8 +71,7 @@ class Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer, self.spaced = Tokenizer.from_file(path), spaced
         self.whole = any(" " in t.content for t in self.tokenizer.get_added_tokens_decoder().values())
-        marks = _Known(self.tokenizer)
-        self.pieces, self.words = (_Known(self.tokenizer, before, marks) for before in ("", " " if spaced else ""))
+        self.pieces = _Known(self.tokenizer, _Known(self.tokenizer))
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers (null: none)."""
@@ -81,14 +79,10 @@ class Encoder:
             return array("I", self.tokenizer.encode(text or "", add_special_tokens=False).ids).tobytes()
         text = text or ""
         if not self.spaced:
-            return self.words.join(text.replace("\n", " ").split(" "))
-        if _RUN.search(text):
+            return self.pieces.join(text.replace("\n", " ").split(" "))
+        if "\0" in text or _RUN.search(text):
             return self.pieces.join(_CUT.split(text))
-        lines = []
-        for line in text.split("\n"):
-            first, *rest = line.split(" ")
-            lines.append(self.pieces.join([first]) + self.words.join(rest))
-        return self.pieces.join(["\n"]).join(lines)
+        return self.pieces.join(text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0"))
 
 
 @lru_cache(maxsize=2)
