@@ -8,11 +8,14 @@ in 170 starts a new mark, and only marks that occur twice are looked at
 again.  Suffixes that share a mark are sorted by their first ``LENGTH`` bytes
 (by fingerprint, which puts equal ones side by side like letter order does)
 and then by position.  There the previous smaller position tells whether the
-longest previous factor of a suffix reaches ``LENGTH``."""
+longest previous factor of a suffix reaches ``LENGTH``.
+
+Passages can also be measured in words.  Each word is then written as a hash
+of ``CODE`` bytes, and the same search runs over these codes."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +27,8 @@ from tagflow.llm.hashing import Rolling
 
 LENGTH = 400
 GRAM = 64
+# Bytes that stand for a word, and the length of the substrings hashed among them.
+CODE, CODE_GRAM = 4, 32
 # Bytes hashed at a time, and different surroundings of one mark that a task sorts together.
 CHUNK = 1 << 20
 SHARE = 2048
@@ -56,7 +61,9 @@ def _marks(data: np.ndarray, ends: np.ndarray, length: int, gram: int) -> tuple[
     return hashes[at[lo]].view("int64"), rolling.of(lo, stop + length - 1).view("int64"), doc[lo], lo, stop
 
 
-def _runs(docs: DataFrame, length: int, gram: int) -> DataFrame:
+def _runs(docs: DataFrame, length: int, gram: int, searched: Callable[[bytes], bytes]) -> DataFrame:
+    """The runs of each document's bytes as ``searched`` returns them."""
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def solve() -> pa.RecordBatch:
             ends = np.cumsum([len(p[0]) for p in parts])
@@ -70,7 +77,7 @@ def _runs(docs: DataFrame, length: int, gram: int) -> DataFrame:
         for b in batches:
             for own, text_hash, text in zip(b.column("id").to_pylist(), b.column("hash").to_pylist(), b.column("data")):
                 # Long texts go piece by piece; pieces overlap so that each string lies whole in one.
-                data = text.as_buffer()
+                data = searched(text.as_buffer())
                 for at in range(0, max(len(data) - length + 1, 0), CHUNK):
                     parts.append((memoryview(data)[at:at + CHUNK + length - 1], own, text_hash, at))
                     held += len(parts[-1][0])
@@ -144,10 +151,39 @@ def _keyed(docs: DataFrame) -> DataFrame:
                        F.xxhash64(text).alias("hash"), text.cast("binary").alias("data"))
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, keep_first: bool = True) -> DataFrame:
-    """id, hash and the sorted spans of each document's repeated strings (start and end in bytes; they may overlap)."""
-    keyed = _keyed(docs)
-    runs = stage(_runs(keyed, length, gram), "runs")
+def _word_edges(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of each word."""
+    x = np.frombuffer(data, "uint8")
+    blank = (x == 32) | ((x >= 9) & (x <= 13))
+    edge = np.flatnonzero(np.diff(np.concatenate([[True], blank, [True]]).astype("int8")))
+    return edge[::2], edge[1::2]
+
+
+def _codes(data: bytes) -> bytes:
+    """Each word as a hash of ``CODE`` bytes, with nothing between words."""
+    return (Rolling(np.frombuffer(data, "uint8")).of(*_word_edges(data)) >> np.uint64(32)).astype("<u4").tobytes()
+
+
+def _word_codes(keyed: DataFrame) -> DataFrame:
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            coded = pa.array([_codes(d.as_buffer()) for d in b.column("data")], pa.binary())
+            yield pa.RecordBatch.from_arrays([b.column("id"), b.column("hash"), coded], [*_KEY, "data"])
+
+    return keyed.select(*_KEY, "data").mapInArrow(scan, "id long, hash long, data binary")
+
+
+def _has_long_words(data: bytes, length: int, words: int) -> bool:
+    """Whether some string of ``length`` bytes may hold fewer than ``words`` whole words."""
+    first, last = _word_edges(data)
+    n = min(words - 1, len(first))
+    starts, ends = np.append(0, first), np.append(last, len(data))
+    return bool((ends[n:] - starts[:len(starts) - n] >= length).any())
+
+
+def _repeats(keyed: DataFrame, runs: DataFrame, length: int, keep_first: bool) -> DataFrame:
+    """id, hash, start and end of the repeated strings among the runs of these documents."""
+    runs = stage(runs, "runs")
     where = F.struct("id", "hash", "lo", "hi")
     kinds = runs.groupBy("mark", "surroundings").agg(F.count("*").alias("n"), F.min(where).alias("first"))
     marks = kinds.groupBy("mark").agg(F.count("*").alias("kinds"), F.sum("n").alias("places")).where("places > 1")
@@ -162,8 +198,34 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, keep
     texts = differ.join(keyed.select(*_KEY, "data"), _KEY).select("mark", "shares", *_KEY, "lo", data.alias("data"))
     groups = texts.withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)))
     groups = groups.repartition("mark", "share").sortWithinPartitions("mark", "share")
-    spans = whole.unionByName(_sorted_repeats(groups, length, keep_first))
-    return spans.groupBy(_KEY).agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    return whole.unionByName(_sorted_repeats(groups, length, keep_first))
+
+
+def repeated_spans(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, keep_first: bool = True,
+                   words: int | None = None) -> DataFrame:
+    """id, hash and the sorted spans of each document's repeated strings (start and end in bytes; they may overlap).
+
+    With ``words``, strings of so many words count too; their spans have
+    in_words set and count bytes of word codes."""
+    keyed = _keyed(docs)
+    # Where so many words always fit in the length, the search in words finds all.
+    searched = lambda data: data if words is None or _has_long_words(data, length, words) else b""
+    spans = _repeats(keyed, _runs(keyed, length, gram, searched), length, keep_first).withColumn("in_words", F.lit(False))
+    if words is not None:
+        size = words * CODE
+        in_words = _repeats(_word_codes(keyed), _runs(keyed, size, CODE_GRAM, _codes), size, keep_first)
+        spans = spans.unionByName(in_words.withColumn("in_words", F.lit(True)))
+    return spans.groupBy(_KEY).agg(F.array_sort(F.collect_list(F.struct("start", "end", "in_words"))).alias("spans"))
+
+
+def _in_bytes(data: bytes, spans: list[dict] | None) -> list[dict]:
+    """The spans sorted by start, those in word codes changed to the bytes of their whole words."""
+    if not any(s["in_words"] for s in spans or []):
+        return spans or []
+    first, last = _word_edges(data)
+    out = [s if not s["in_words"] else {"start": int(first[-(-s["start"] // CODE)]), "end": int(last[s["end"] // CODE - 1])}
+           for s in spans]
+    return sorted(out, key=lambda s: s["start"])
 
 
 def cut(data: bytes, spans: list[dict] | None) -> tuple[bytes, int]:
@@ -177,19 +239,22 @@ def cut(data: bytes, spans: list[dict] | None) -> tuple[bytes, int]:
     return b"".join([*kept, data[at:]]), runs
 
 
-def without_repeats(docs: DataFrame, length: int = LENGTH, keep_first: bool = True) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = LENGTH, keep_first: bool = True, words: int | None = None) -> DataFrame:
     """Each row as a struct with its bytes before (data) and after (kept) the cut, kept_text and n_spans.
 
     A cut may fall inside a character; kept_text leaves out what remains of it.
     Later copies of a passage go and the first, by doc_id and position,
-    stays; without ``keep_first`` every copy goes.  A null text is empty.
+    stays; without ``keep_first`` every copy goes.  With ``words``, passages of
+    so many words are cut as well as those of ``length`` bytes, whatever white
+    space separates the words.  A null text is empty.
     Rows repeated in full are copies of each other, but as one document they
     keep the same first passages."""
-    spans = repeated_spans(docs, length, keep_first=keep_first)
+    spans = repeated_spans(docs, length, keep_first=keep_first, words=words)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            done = [cut(d.as_py(), s.as_py()) for d, s in zip(b.column("data"), b.column("spans"))]
+            rows = ((d.as_py(), s.as_py()) for d, s in zip(b.column("data"), b.column("spans")))
+            done = [cut(d, _in_bytes(d, s)) for d, s in rows]
             yield pa.RecordBatch.from_arrays(
                 [b.column("row"), b.column("data"), pa.array([d for d, _ in done], pa.binary()),
                  pa.array([d.decode("utf-8", "ignore") for d, _ in done], pa.string()),

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tagflow.llm import (classifier, mixing, near_copies, neighbours, packing, quality, repeats, sharding, token_files,
                          tokens, urls)
 from tagflow.llm.tokens import Encoder, ids_of, vocabulary
@@ -96,6 +97,21 @@ def test_first_copy_of_a_passage_stays(docs):
     assert rows[60].n_spans == 0 and all(rows[i].n_spans == 1 for i in range(61, 65))
 
 
+def test_pipeline_cuts_repeated_passages_of_over_50_words(spark):
+    r = np.random.default_rng(4)
+    prose = lambda n, size=3, letters="abcdefghij": " ".join("".join(r.choice(list(letters), size)) for _ in range(n))
+    over, under, long_words = prose(51), prose(50), prose(20, 30)
+    rows = [(i, f"{prose(60)} {p} {prose(60)}", 0) for i, p in enumerate([over, under, long_words])]
+    ends = [(prose(60, 3, "klmnopqrst"), prose(60, 3, "klmnopqrst")) for _ in range(3)]
+    rows += [(3, f"{ends[0][0]} {over.replace(' ', chr(10), 5)} {ends[0][1]}", 0),
+             (4, f"{ends[1][0]} {under} {ends[1][1]}", 0), (5, f"{ends[2][0]} {long_words} {ends[2][1]}", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    letters = lambda text: "".join(text.split())
+    got = {d.doc_id: letters(d.text) for d in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    want = {i: letters(t) for i, t, _ in rows} | {i: letters("".join(ends[i - 3])) for i in (3, 5)}
+    assert got == want
+
+
 def test_token_files_round_trip(spark, docs):
     folder, path = work_dir(spark, "files"), vocabulary("word_bpe_49k.json")
     got = token_files.read_token_files(token_files.write_token_files(docs, folder, path), folder).orderBy("start").collect()
@@ -192,7 +208,8 @@ def test_quality_scores_on_held_out_labels(spark):
 
 def test_empty_tables(spark, docs):
     none, path, folder = docs.limit(0), vocabulary("byte_bpe_50k.json"), work_dir(spark, "none")
-    assert near_copies.near_copy_classes(none).count() == repeats.without_repeats(none).count() == 0
+    assert near_copies.near_copy_classes(none).count() == repeats.without_repeats(none, words=51).count() == 0
+    assert repeats.without_repeats(docs.where("doc_id between 69 and 73"), words=51).where("n_spans > 0").count() == 0
     assert mixing.mix(none).count() == quality.judge_quality(none).count() == 0
     assert packing.pack(packing.token_pieces(none, path)).count() == 0
     assert token_files.read_token_files(token_files.write_token_files(none, folder, path), folder).count() == 0
