@@ -43,7 +43,7 @@ class CollisionIndex:
         self.needed = int(projections * near - SLACK * sqrt(projections * near * (1 - near)))
 
     def search(self, own: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and distances of the k nearest vectors found, nearest first."""
+        """The k nearest ids found and their distances, nearest first; an id with several rows counts once."""
         n, centre = len(self.ids), query @ self.axes
         counts, tested = np.zeros(n, "int64"), self.ids == own
         found = np.full(n, np.inf)
@@ -60,11 +60,15 @@ class CollisionIndex:
             test = np.flatnonzero((counts >= self.needed) & ~tested)
             found[test] = np.sqrt(((self.vectors[test] - query) ** 2).sum(axis=1))
             tested[test] = True
-            if tested.all() or (found <= reach).sum() >= k:
+            if tested.all() or len(np.unique(self.ids[found <= reach])) >= k:
                 break
             reach *= WIDER
-        best = np.lexsort((self.ids, found))[:k]
-        best = best[np.isfinite(found[best])]
+        best: dict[int, int] = {}
+        for i in np.lexsort((self.ids, found)):
+            if len(best) == k or not np.isfinite(found[i]):
+                break
+            best.setdefault(int(self.ids[i]), i)
+        best = np.array(list(best.values()), "int64")
         return self.ids[best], found[best]
 
 
@@ -75,7 +79,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     Rows without id or vector, zero vectors and vectors with null or
     non-finite parts take no part; vectors of different lengths never meet.
     All vectors are indexed, in blocks, and every query visits every block
-    that has its length.  Equal distances go to the smaller vec_id."""
+    that has its length.  Equal distances go to the smaller vec_id.
+
+    Repeated rows change nothing: a vec_id is asked once and takes one rank.
+    If its rows hold different vectors, the smallest is asked, and the one
+    nearest to the query is ranked."""
 
     def usable(df: DataFrame) -> DataFrame:
         x = F.transform("embedding", lambda v: v.cast("double"))
@@ -86,7 +94,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     stored = stage(usable(vectors), "vectors")
     blocks = {r["dim"]: -(-r["count"] // BLOCK) for r in stored.groupBy("dim").count().collect()}
     n_blocks = F.element_at(F.create_map(*(F.lit(v) for kv in (blocks or {0: 1}).items() for v in kv)), F.col("dim"))
-    asked = usable(queries).withColumn("block", F.explode(F.sequence(F.lit(0), (n_blocks - 1).cast("int"))))
+    once = usable(queries).groupBy("vec_id").agg(F.min("x").alias("x")).withColumn("dim", F.size("x"))
+    asked = once.withColumn("block", F.explode(F.sequence(F.lit(0), (n_blocks - 1).cast("int"))))
     kept = stored.withColumn("block", F.pmod(F.xxhash64("vec_id"), n_blocks).cast("int"))
     together = kept.withColumn("asks", F.lit(False)).unionByName(asked.withColumn("asks", F.lit(True)))
     dealt = together.repartitionByRange(max(1, sum(blocks.values())), "dim", "block").sortWithinPartitions("dim", "block", "asks")

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -200,6 +201,17 @@ def test_nearest_matches_brute_force(spark):
     assert set(got) == set(range(0, 600, 100)) and hits >= 54 and got[0][0] == 5
 
 
+def test_repeated_rows_do_not_take_ranks(spark):
+    x = np.random.default_rng(5).normal(size=(60, 8))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    ranked = lambda d: sorted(map(tuple, neighbours.nearest(d, d.where("vec_id % 20 = 0")).collect()))
+    want = ranked(df)
+    assert len(want) == 30 and ranked(df.unionByName(df)) == want
+    # Another, far vector under each id is ranked only if the near one is not.
+    far = df.withColumn("embedding", F.transform("embedding", lambda v: v + 1000))
+    assert ranked(df.unionByName(far)) == want
+
+
 def test_quality_scores_on_held_out_labels(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     scored = classifier.text_quality(spark, root).join(spark.read.parquet(f"{root}/labels.parquet"), "doc_id").where("held_out")
