@@ -12,6 +12,8 @@ MIN_WORDS = 50
 SKETCH_K = 400
 # How far beyond the upper quartile a measure may lie, in quartile distances, and the least distance counted.
 REACH = 6.0
+# Documents from which on a source has a range of its own, and how far that may widen the language's, in its reaches.
+OWN_RANGE, WIDEN = 30, 0.5
 MEASURES = {
     "word_length": ("word_chars / n_words", 0.4),
     "symbol_share": ("n_symbols / n_words", 0.03),
@@ -59,10 +61,18 @@ def base_failed() -> Column:
 
 
 def _limits(sketches: DataFrame, name: str) -> Column:
-    """Lower and upper limit of a measure from its sketch."""
+    """Lower and upper limit of a measure from its sketch, and their distance from the quartiles."""
     q = [F.kll_sketch_get_quantile_double(name, F.lit(p)) for p in (0.25, 0.75)]
     reach = REACH * F.greatest(q[1] - q[0], F.lit(MEASURES[name][1]))
-    return F.struct((q[0] - reach).alias("low"), (q[1] + reach).alias("high"))
+    return F.struct((q[0] - reach).alias("low"), (q[1] + reach).alias("high"), reach.alias("reach"))
+
+
+def _widened(name: str) -> Column:
+    """The language's limits of a measure, moved towards the source's own where these lie further out."""
+    own, wide = F.col(f"own_{name}"), F.col(f"all_{name}")
+    room = F.when(F.col("n") >= OWN_RANGE, WIDEN * wide["reach"]).otherwise(0.0)
+    return F.struct(F.least(wide["low"], F.greatest(own["low"], wide["low"] - room)).alias("low"),
+                    F.greatest(wide["high"], F.least(own["high"], wide["high"] + room)).alias("high"))
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:
@@ -72,25 +82,28 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     language and source: for each measure a quantile sketch per language and
     source gives the usual range, and the sketches of a language's sources
     are merged into its range.  A document is rejected if a measure lies
-    beyond both ranges by far.  A missing language or source counts as one of
-    its own.  An empty text fails the base rules; repeated rows are each
+    beyond the language's range by far.  A source with enough documents may
+    widen that range, but only by a bounded amount, so that a source full of
+    junk does not set its own limits.  A missing language or source counts as
+    one of its own.  An empty text fails the base rules; repeated rows are each
     judged."""
     counts = text_counts(docs).withColumn("base_failed", base_failed())
     counts = stage(counts.withColumns({n: F.when(~F.col("base_failed"), F.expr(e)).cast("double")
                                        for n, (e, _) in MEASURES.items()}), "counts")
     usual = counts.where(~F.col("base_failed"))
     by_source = stage(usual.groupBy("lang", "source").agg(
-        *(F.kll_sketch_agg_double(n, F.lit(SKETCH_K)).alias(n) for n in MEASURES)), "sketches")
+        F.count("*").alias("n"), *(F.kll_sketch_agg_double(n, F.lit(SKETCH_K)).alias(n) for n in MEASURES)), "sketches")
     by_lang = by_source.groupBy("lang").agg(*(F.kll_merge_agg_double(n, F.lit(SKETCH_K)).alias(n) for n in MEASURES))
-    own = by_source.select(F.col("lang").alias("l"), F.col("source").alias("s"),
+    own = by_source.select(F.col("lang").alias("l"), F.col("source").alias("s"), "n",
                            *(_limits(by_source, n).alias(f"own_{n}") for n in MEASURES))
     wide = by_lang.select(F.col("lang").alias("m"), *(_limits(by_lang, n).alias(f"all_{n}") for n in MEASURES))
-    limits = stage(own.join(wide, F.col("l").eqNullSafe(F.col("m"))).drop("m"), "limits")
+    both = own.join(wide, F.col("l").eqNullSafe(F.col("m")))
+    limits = stage(both.select("l", "s", *(_widened(n).alias(f"usual_{n}") for n in MEASURES)), "limits")
     judged = counts.join(small_side(limits), F.col("lang").eqNullSafe(F.col("l"))
                          & F.col("source").eqNullSafe(F.col("s")), "left")
     usual_value = F.lit(True)
     for n in MEASURES:
-        usual_value &= F.col(n).between(F.least(f"own_{n}.low", f"all_{n}.low"), F.greatest(f"own_{n}.high", f"all_{n}.high"))
+        usual_value &= F.col(n).between(F.col(f"usual_{n}.low"), F.col(f"usual_{n}.high"))
     kept = F.when(F.col("base_failed"), False).otherwise(F.coalesce(usual_value, F.lit(True)))
     return judged.select("doc_id", "lang", "source", "n_words", "word_chars", "n_symbols", "n_dup_lines",
                          "n_repeat_words", "base_failed", kept.alias("kept"), *MEASURES)

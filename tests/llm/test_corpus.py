@@ -151,6 +151,18 @@ def test_quality_counts_match_plain_version(docs):
     assert got == want
 
 
+def test_junk_does_not_set_its_own_limits(spark):
+    # Made-up junk: every word of it carries symbols.
+    r = np.random.default_rng(6)
+    prose = lambda: " ".join(r.choice([f"w{i}" for i in range(900)], 80))
+    junk = lambda: " ".join(f"{w}#$%" for w in prose().split())
+    texts = [("good", prose()) for _ in range(300)] + [("small", junk()) for _ in range(2)]
+    texts += [("spam", junk() if i % 2 else prose()) for i in range(60)]
+    docs = spark.createDataFrame([(i, t, "en", s) for i, (s, t) in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    kept = {x.doc_id for x in quality.judge_quality(docs).where("kept").collect()}
+    assert kept == {i for i, (_, t) in enumerate(texts) if "#" not in t}
+
+
 def test_mix_meets_its_targets(docs):
     rows = mixing.mix(docs).collect()
     total, by = sum(r["size"] for r in rows), defaultdict(list)
