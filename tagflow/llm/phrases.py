@@ -18,7 +18,7 @@ TOP, LEAST, LONGEST = 2000, 100, 5
 # Words are grown into phrases in steps: first as many, per language, as BEGIN times the phrases wanted, then MORE times as many.
 BEGIN, MORE = 4, 8
 # Bytes of text and words handled together, and counts kept before they are handed on.
-SLICE, WORDS, KEPT = 1 << 22, 1 << 18, 1 << 20
+SLICE, WORDS, KEPT = 1 << 21, 1 << 17, 1 << 18
 # A set of phrases is sent to all tasks as one bit for each of 2**BITS hash values: 8 MB at any size.
 BITS = 26
 _TURN = 13
@@ -165,8 +165,8 @@ def _count(sizes: dict[int, tuple[int, np.ndarray]]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept, size = [], 0
         for b in batches:
-            for ids, first, last in zip(*(b.column(c).to_pylist() for c in ("ids", "first", "last"))):
-                ids = np.concatenate([np.frombuffer(ids, "uint64"), np.zeros(LONGEST + 1, "uint64")])
+            for ids, first, last in zip(b.column("ids"), *(b.column(c).to_pylist() for c in ("first", "last"))):
+                ids = np.pad(np.frombuffer(ids.as_buffer(), "uint64"), (0, LONGEST + 1))
                 places = np.arange(first, first + last)
                 places = places[ids[places] != 0]
                 for length, (head, held) in sizes.items():
