@@ -18,7 +18,7 @@ TOP, LEAST, LONGEST = 2000, 100, 5
 # Words are grown into phrases in steps: first as many, per language, as BEGIN times the phrases wanted, then MORE times as many.
 BEGIN, MORE = 4, 8
 # Bytes of text and words handled together, and counts kept before they are handed on.
-SLICE, WORDS, KEPT = 1 << 21, 1 << 17, 1 << 18
+SLICE, WORDS, KEPT = 1 << 20, 1 << 16, 1 << 17
 # A set of phrases is sent to all tasks as one bit for each of 2**BITS hash values: 8 MB at any size.
 BITS = 26
 _TURN = 13
