@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagflow.llm.common import read, stage
+from tagflow.llm.common import arrow_rows, read, stage
 from tagflow.llm.hashing import Rolling, mixed
 
 TOP, LEAST, LONGEST = 2000, 100, 5
@@ -19,6 +19,8 @@ TOP, LEAST, LONGEST = 2000, 100, 5
 BEGIN, MORE = 4, 8
 # Bytes of text and words handled together, and counts kept before they are handed on.
 SLICE, WORDS, KEPT = 1 << 20, 1 << 16, 1 << 17
+# Word ids in a stored row, and rows given to Python at once.
+ROW, ROWS = 1024, 1000
 # A set of phrases is sent to all tasks as one bit for each of 2**BITS hash values: 8 MB at any size.
 BITS = 26
 _TURN = 13
@@ -104,10 +106,10 @@ def _encode(frequent: np.ndarray):
                 apart[1:-1] = (ids[:-2] == 0) & ((ids[2:] == 0) | (ids[1:-1] == 0))
                 apart[[0, -1]] = False
                 ids = ids[~apart]
-                for i in range(0, len(ids), WORDS):
-                    # Each part repeats the words that a phrase from the part before may need, and its left neighbour.
-                    part = ids[max(i - 1, 0):i + WORDS + LONGEST]
-                    yield pa.RecordBatch.from_pylist([{"ids": part.tobytes(), "first": min(i, 1), "last": len(ids[i:i + WORDS])}])
+                # A row also has the word before its own and those that phrases from its last word may need.
+                around = np.pad(ids, (1, LONGEST))
+                rows = [around[i:i + ROW + 1 + LONGEST].tobytes() for i in range(0, len(ids), ROW)]
+                yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], ["ids"])
     return run
 
 
@@ -165,10 +167,19 @@ def _count(sizes: dict[int, tuple[int, np.ndarray]]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept, size = [], 0
         for b in batches:
-            for ids, first, last in zip(b.column("ids"), *(b.column(c).to_pylist() for c in ("first", "last"))):
-                ids = np.pad(np.frombuffer(ids.as_buffer(), "uint64"), (0, LONGEST + 1))
-                places = np.arange(first, first + last)
-                places = places[ids[places] != 0]
+            column = b.column("ids")
+            if not len(column):
+                continue
+            bounds = np.frombuffer(column.buffers()[1], "int32")[column.offset:column.offset + len(column) + 1]
+            ids = np.frombuffer(column.buffers()[2], "uint64", (bounds[-1] - bounds[0]) // 8, bounds[0])
+            starts, ends = (bounds[:-1] - bounds[0]) // 8, (bounds[1:] - bounds[0]) // 8
+            own = ids != 0
+            own[starts] = False
+            for i in range(1, LONGEST + 1):
+                own[ends - i] = False
+            every = np.flatnonzero(own)
+            for low in range(0, len(every), WORDS):
+                places = every[low:low + WORDS]
                 for length, (head, held) in sizes.items():
                     at = places
                     for i in range(1, length):
@@ -268,6 +279,11 @@ def collocations(docs: DataFrame, top: int = TOP, least: int = LEAST) -> DataFra
     No phrase scores above 1000 * n / (count of its first word).  So words are
     grown into phrases from the highest bound down, and a language is done
     when no word left has a bound that reaches its last ranked score."""
+    with arrow_rows(docs.sparkSession, ROWS):
+        return _best_first(docs, top, least)
+
+
+def _best_first(docs: DataFrame, top: int, least: int) -> DataFrame:
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     counted = texts.mapInArrow(_count_words, "id long, lang string, word string, n long")
     counted = stage(counted.groupBy("id", "lang", "word").agg(F.sum("n").alias("n")), "phrase-words")
@@ -275,7 +291,7 @@ def collocations(docs: DataFrame, top: int = TOP, least: int = LEAST) -> DataFra
     bound = F.expr("(1000 * cast(total as decimal(18,0))) div n")
     frequent = counted.where(F.col("n") >= least).join(totals, "lang").withColumn("level", _level(bound))
     words = stage(frequent.withColumn("phrase", F.array("id")), "phrase-roots")
-    runs = stage(texts.mapInArrow(_encode(_bits(words)), "ids binary, first long, last long"), "phrase-runs")
+    runs = stage(texts.mapInArrow(_encode(_bits(words)), "ids binary"), "phrase-runs")
 
     above = Window.partitionBy("lang").orderBy(F.desc("level"))
     levels = words.groupBy("lang", "level").agg(F.count("*").alias("words")).withColumn("above", F.sum("words").over(above) - F.col("words"))

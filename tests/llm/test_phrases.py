@@ -58,6 +58,7 @@ def test_phrases_equal_brute_force(spark, monkeypatch, top, begin, piece):
     monkeypatch.setattr(phrases, "MORE", 2)
     monkeypatch.setattr(phrases, "WORDS", piece)
     monkeypatch.setattr(phrases, "SLICE", 16 * piece)
+    monkeypatch.setattr(phrases, "ROW", min(piece, 1024))
     rows = _rows()
     got = phrases.collocations(spark.createDataFrame(rows, SCHEMA).repartition(3), top, 9)
     assert sorted(map(tuple, got.collect())) == _expected(rows, top, 9)
