@@ -132,8 +132,9 @@ def _key_column(words: Column) -> Column:
 
 
 def _bits(phrases: DataFrame) -> np.ndarray:
-    """The set of phrases (column ``phrase``) as bits; a few others seem to be in it."""
-    slot = F.shiftrightunsigned(_key_column(F.col("phrase")), 64 - BITS)
+    """A set of phrases (column ``phrase``, or their ``key``) as bits; a few others seem to be in it."""
+    key = F.col("key") if "key" in phrases.columns else _key_column(F.col("phrase"))
+    slot = F.shiftrightunsigned(key, 64 - BITS)
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("slot", F.lit(64)).cast("int"))
     rows = phrases.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
     held = np.zeros(1 << BITS - 6, "uint64")
@@ -162,41 +163,77 @@ def _merged(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
             np.minimum.reduceat(right[order], at), np.maximum.reduceat(right2[order], at))
 
 
-def _count(sizes: dict[int, tuple[int, np.ndarray]]):
-    """Count phrases of each size whose first words, as many as told, are in the set told."""
+def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Word ids, and the places in them where a phrase may begin."""
+    for b in batches:
+        column = b.column("ids")
+        if not len(column):
+            continue
+        bounds = np.frombuffer(column.buffers()[1], "int32")[column.offset:column.offset + len(column) + 1]
+        ids = np.frombuffer(column.buffers()[2], "uint64", (bounds[-1] - bounds[0]) // 8, bounds[0])
+        starts, ends = (bounds[:-1] - bounds[0]) // 8, (bounds[1:] - bounds[0]) // 8
+        own = ids != 0
+        own[starts] = False
+        for i in range(1, LONGEST + 1):
+            own[ends - i] = False
+        every = np.flatnonzero(own)
+        for low in range(0, len(every), WORDS):
+            yield ids, every[low:low + WORDS]
+
+
+def _of_length(ids: np.ndarray, at: np.ndarray, length: int, head: int, held: np.ndarray) -> np.ndarray:
+    """Those places that begin a phrase of this length whose first ``head`` words are in the set."""
+    for i in range(1, length):
+        at = at[ids[at + i] != 0]
+    return at[_held(held, _key([ids[at + i] for i in range(head)]))]
+
+
+def _count_keys(length: int, held: np.ndarray):
+    """Count the one-word extensions of phrases in a set, by hash."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, n = np.zeros(0, "uint64"), np.zeros(0, "int64")
+        more, size = [], 0
+
+        def merged() -> tuple[np.ndarray, np.ndarray]:
+            every, times = np.concatenate([keys, *more]), np.concatenate([n, np.ones(size, "int64")])
+            order = every.argsort()
+            at = np.flatnonzero(np.append(True, every[order][1:] != every[order][:-1])[:len(every)])
+            return every[order[at]], np.add.reduceat(times[order], at) if len(at) else times
+
+        for ids, places in _places(batches):
+            at = _of_length(ids, places, length, length - 1, held)
+            more.append(_key([ids[at + i] for i in range(length)]))
+            size += len(at)
+            if size > 2 * KEPT:
+                keys, n = merged()
+                more, size = [], 0
+                if len(keys) > 4 * KEPT:
+                    yield pa.RecordBatch.from_arrays([pa.array(keys.view("int64")), pa.array(n)], ["key", "n"])
+                    keys, n = keys[:0], n[:0]
+        keys, n = merged()
+        yield pa.RecordBatch.from_arrays([pa.array(keys.view("int64")), pa.array(n)], ["key", "n"])
+    return run
+
+
+def _count(sizes: dict[int, np.ndarray]):
+    """Count the phrases of each size that are in its set, with their neighbours."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept, size = [], 0
-        for b in batches:
-            column = b.column("ids")
-            if not len(column):
-                continue
-            bounds = np.frombuffer(column.buffers()[1], "int32")[column.offset:column.offset + len(column) + 1]
-            ids = np.frombuffer(column.buffers()[2], "uint64", (bounds[-1] - bounds[0]) // 8, bounds[0])
-            starts, ends = (bounds[:-1] - bounds[0]) // 8, (bounds[1:] - bounds[0]) // 8
-            own = ids != 0
-            own[starts] = False
-            for i in range(1, LONGEST + 1):
-                own[ends - i] = False
-            every = np.flatnonzero(own)
-            for low in range(0, len(every), WORDS):
-                places = every[low:low + WORDS]
-                for length, (head, held) in sizes.items():
-                    at = places
-                    for i in range(1, length):
-                        at = at[ids[at + i] != 0]
-                    at = at[_held(held, _key([ids[at + i] for i in range(head)]))]
-                    words = np.zeros((LONGEST, len(at)), "uint64")
-                    for i in range(length):
-                        words[i] = ids[at + i]
-                    left, right = ids[at - 1].view("int64"), ids[at + length].view("int64")
-                    kept.append(_merged([(words, np.ones(len(at), "int64"), left, left, right, right)]))
-                    size += len(kept[-1][1])
-                if size > KEPT:
-                    kept = [_merged(kept)]
-                    size = len(kept[0][1])
-                    if size > KEPT // 2:
-                        yield _counted(kept[0])
-                        kept, size = [], 0
+        for ids, places in _places(batches):
+            for length, held in sizes.items():
+                at = _of_length(ids, places, length, length, held)
+                words = np.zeros((LONGEST, len(at)), "uint64")
+                for i in range(length):
+                    words[i] = ids[at + i]
+                left, right = ids[at - 1].view("int64"), ids[at + length].view("int64")
+                kept.append(_merged([(words, np.ones(len(at), "int64"), left, left, right, right)]))
+                size += len(kept[-1][1])
+            if size > KEPT:
+                kept = [_merged(kept)]
+                size = len(kept[0][1])
+                if size > KEPT // 2:
+                    yield _counted(kept[0])
+                    kept, size = [], 0
         if kept:
             yield _counted(_merged(kept))
     return run
@@ -208,7 +245,7 @@ def _counted(rows: tuple[np.ndarray, ...]) -> pa.RecordBatch:
                                       [*_PLACES, "n", "l1", "l2", "r1", "r2"])
 
 
-def _phrase_counts(runs: DataFrame, sizes: dict[int, tuple[int, np.ndarray]]) -> DataFrame:
+def _phrase_counts(runs: DataFrame, sizes: dict[int, np.ndarray]) -> DataFrame:
     """phrase (array of word ids), n, and whether one longer phrase has all its occurrences."""
     schema = ", ".join(f"{c} long" for c in [*_PLACES, "n", "l1", "l2", "r1", "r2"])
     counted = runs.mapInArrow(_count(sizes), schema).groupBy(_PLACES).agg(
@@ -244,7 +281,9 @@ def _grow(runs: DataFrame, roots: DataFrame, words: DataFrame, least: int) -> Da
     """Every frequent phrase that begins with one of these words, scored; none if there is no such phrase."""
     grown, frontier = None, roots.select("phrase")
     for length in range(2, LONGEST + 1):
-        counted = _phrase_counts(runs, {length: (length - 1, _bits(frontier))}).where(F.col("n") >= least)
+        # Most extensions are rare: hashes are counted first, and only those that occur often enough are spelled out.
+        often = runs.mapInArrow(_count_keys(length, _bits(frontier)), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+        counted = _phrase_counts(runs, {length: _bits(often.where(F.col("n") >= least))}).where(F.col("n") >= least)
         begun = frontier.select(F.col("phrase").alias("begun"))
         found = stage(counted.join(begun, F.slice("phrase", 1, length - 1) == F.col("begun"), "left_semi"), "phrases")
         if found.isEmpty():
@@ -256,7 +295,7 @@ def _grow(runs: DataFrame, roots: DataFrame, words: DataFrame, least: int) -> Da
     ends = F.transform(F.sequence(F.lit(2), F.size("phrase") - 1), lambda i: F.slice("phrase", i, F.size("phrase")))
     ends = grown.where(F.size("phrase") > 2).select(F.explode(ends).alias("phrase")).distinct()
     held = _bits(ends)
-    counted = _phrase_counts(runs, {length: (length, held) for length in range(2, LONGEST)})
+    counted = _phrase_counts(runs, {length: held for length in range(2, LONGEST)})
     counts = words.select("phrase", "n").unionByName(grown.select("phrase", "n")).unionByName(counted.select("phrase", "n")).distinct()
     return stage(_scores(grown, counts, words), "phrase-scores")
 
