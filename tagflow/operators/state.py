@@ -107,13 +107,17 @@ def upsert_master(master: DataFrame, updates: DataFrame, policy: str = "newer",
     ``newer``: an update replaces the stored row only when its observation is
     strictly later; otherwise the stored row stays exactly (source null).
     ``overwrite``: any update replaces the stored row.
+    ``ranked``: as ``newer``, but the stored ``source`` is kept, and a location
+    replaces a crossing of the same time.  So the result does not depend on
+    how events are dealt to successive upserts.
     Tags without an update keep their stored row; stored rows never vanish.
     ``keep_stored_upc`` keeps the stored product code of a known tag when the
     update wins (for updates that were not resolved to a product); a new
     tag's missing code becomes 'ABSENT'.
     """
     cols = schemas.MASTER_WITH_SOURCE
-    m = master.select(*[F.col(c) for c in schemas.MASTER_COLUMNS], F.lit(None).cast("string").alias("source"))
+    source = F.col("source") if policy == "ranked" else F.lit(None).cast("string").alias("source")
+    m = master.select(*[F.col(c) for c in schemas.MASTER_COLUMNS], source)
     if "upc_nbr" not in updates.columns:
         updates = updates.withColumn("upc_nbr", F.lit(None).cast("string"))
     u = updates.select(*cols)
@@ -122,6 +126,10 @@ def upsert_master(master: DataFrame, updates: DataFrame, policy: str = "newer",
     j = m_s.join(u_s, "_k", "full_outer")
     if policy == "newer":
         take_update = F.col("m").isNull() | (F.col("u.last_obsv_time") > F.col("m.last_obsv_time"))
+    elif policy == "ranked":
+        same_time = F.col("u.last_obsv_time") == F.col("m.last_obsv_time")
+        outranks = same_time & (F.col("m.source") == "crossing") & (F.col("u.source") == "location")
+        take_update = F.col("m").isNull() | (F.col("u.last_obsv_time") > F.col("m.last_obsv_time")) | outranks
     elif policy == "overwrite":
         take_update = F.col("u").isNotNull()
     else:
