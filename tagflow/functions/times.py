@@ -48,6 +48,11 @@ def utc_hour(c) -> Column:
     return floor_to(c, HOUR_US)
 
 
+def hour_number(c) -> Column:
+    """Hours since the epoch."""
+    return F.floor(micros(c) / F.lit(HOUR_US)).cast("long")
+
+
 def utc_day(c) -> Column:
     """Calendar date in UTC."""
     return F.date_from_unix_date(F.floor(micros(c) / F.lit(DAY_US)).cast("int"))

@@ -77,3 +77,35 @@ def runs(df: DataFrame, keys: list[str], time_col: str, same: list[str], chunk_u
     boundary = F.col("_prev").isNull() | ~cont
     d = d.withColumn("_bt", F.when(boundary, micros(time_col)))
     return running_max(d, keys, time_col, "_bt", "_run_start_us", chunk_us=chunk_us).drop("_bt")
+
+
+def running_sum(df: DataFrame, keys: list[str], order: list[str], value_col: str, out: str, chunk_us: int = HOUR_US) -> DataFrame:
+    """Add ``out``: the sum of ``value_col`` over the key's rows up to and including this one."""
+    d = _chunked(df, order[0], chunk_us)
+    w = Window.partitionBy(*keys, CHUNK).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = d.groupBy(*keys, CHUNK).agg(F.sum(value_col).alias("_total"))
+    before = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select(*keys, CHUNK, F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_before"))
+    return d.withColumn("_in", F.sum(value_col).over(w)).join(totals, keys + [CHUNK]).withColumn(out, F.col("_in") + F.col("_before")).drop("_in", "_before")
+
+
+def steps(df: DataFrame, key: str, time_col: str, same: list[str], tie: list[str] | None = None, chunk_us: int = HOUR_US) -> DataFrame:
+    """Maximal runs of a key's successive rows with equal ``same`` values (null equals null), one row each.
+
+    Columns: key, ``same``, ``step`` (1, 2, ...), ``start`` and ``end`` (first
+    and last time), ``rows``, and ``until`` (when the next run starts, null
+    for the last).  ``tie`` orders rows of one time and must be among ``same``.
+
+    Runs are first formed within each time slice, so only one row per run and
+    slice takes part in joining them across slices."""
+    tie = tie or []
+    w = Window.partitionBy(key, CHUNK).orderBy(time_col, *tie)
+    here = F.struct(*same)
+    d = _chunked(df.select(key, time_col, *same), time_col, chunk_us).withColumn("_new", (~here.eqNullSafe(F.lag(here).over(w))).cast("int"))
+    d = d.withColumn("_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    runs_ = d.groupBy(key, CHUNK, "_run", *same).agg(F.min(time_col).alias("start"), F.max(time_col).alias("end"), F.count("*").alias("rows")).drop("_run")
+    n = neighbors(runs_, [key], "start", carry=same, tie=tie)
+    first = F.col("_prev").isNull() | ~here.eqNullSafe(F.struct(*[F.col(f"_prev.{c}").alias(c) for c in same]))
+    counted = running_sum(n.withColumn("_first", first.cast("long")), [key], ["start", *tie], "_first", "step")
+    return counted.groupBy(key, "step", *same).agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("rows").alias("rows"), F.max_by("_next.start", "start").alias("until"))

@@ -1,6 +1,7 @@
 """DuckDB SQL stating what each job returns, kept beside the jobs as their
 independent check.  Each file reads the stored tables as views named after
-them."""
+them.  ``{tag_products}`` in a file stands for the table expressions of
+``_tag_products.sql``, which end in ``res``: every tag with its product code."""
 
 from __future__ import annotations
 
@@ -10,9 +11,10 @@ _HERE = os.path.dirname(__file__)
 
 
 def names() -> list[str]:
-    return sorted(f[:-4] for f in os.listdir(_HERE) if f.endswith(".sql"))
+    return sorted(f[:-4] for f in os.listdir(_HERE) if f.endswith(".sql") and not f.startswith("_"))
 
 
 def load(name: str) -> str:
     with open(os.path.join(_HERE, f"{name}.sql"), encoding="utf-8") as f:
-        return f.read()
+        text = f.read()
+    return text.replace("{tag_products}", load("_tag_products").strip()) if "{tag_products}" in text else text

@@ -115,6 +115,13 @@ def parse_with_reasons(msgs: DataFrame, feed: str) -> DataFrame:
     return _parsed(msgs, _location_fields(True) if feed == "location" else _crossing_fields)
 
 
+def parse_common(msgs: DataFrame) -> DataFrame:
+    """Every message of either feed with its raw columns, the fields that both
+    feeds have (the time as ``event_time``), and ``_reason``."""
+    shared = [("epc_nbr", "epc"), ("from_zone", "fromZone"), ("to_zone", "toZone"), ("job_id", "jobId"), ("job_name", "jobName")]
+    return _parsed(msgs, lambda v, time: [*((name, _get(v, key)) for name, key in shared), ("event_time", time)])
+
+
 def accepted_events(parsed: DataFrame, feed: str) -> DataFrame:
     cols = schemas.LOCATION_EVENT_COLUMNS if feed == "location" else schemas.CROSSING_EVENT_COLUMNS
     return parsed.where(F.col("_reason").isNull()).select(*cols)
@@ -150,14 +157,16 @@ def read_messages(spark: SparkSession, path: str, fmt: str = "parquet", streamin
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Read raw messages (seq, arrived_at, body), as a batch or a stream.
 
-    ``fmt="text"`` reads one JSON body per line, with the line's position as
-    ``seq`` and no arrival time (batch only).  Any source with these columns,
-    such as Kafka's value cast to text, can feed the parsers.
+    ``fmt="text"`` reads one JSON body per line, without arrival time.  In a
+    batch the line's position is its ``seq``; a stream has no positions, so
+    ``seq`` is null there.  See ``sources/queue`` for records of a queue.
     """
     if fmt == "text":
-        df = spark.read.text(path)
-        return df.select(F.monotonically_increasing_id().alias("seq"),
-                         F.lit(None).cast("timestamp").alias("arrived_at"), F.col("value").alias("body"))
+        r = spark.readStream if streaming else spark.read
+        if streaming and max_files_per_trigger:
+            r = r.option("maxFilesPerTrigger", max_files_per_trigger)
+        seq = F.lit(None).cast("long") if streaming else F.monotonically_increasing_id()
+        return r.format("text").load(path).select(seq.alias("seq"), F.lit(None).cast("timestamp").alias("arrived_at"), F.col("value").alias("body"))
     if streaming:
         r = spark.readStream.schema(schemas.MESSAGE)
         if max_files_per_trigger:

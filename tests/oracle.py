@@ -10,7 +10,7 @@ import pandas as pd
 from tagflow.plans import sql
 
 TABLES = ["location_hist", "location_msgs", "crossing_hist", "crossing_msgs", "tag_master", "upc_inv_loc",
-          "item_master", "dept", "prefix_catalog", "tag_reads"]
+          "item_master", "dept", "prefix_catalog", "tag_reads", "zone_capacity"]
 
 
 def duck(root: str):
