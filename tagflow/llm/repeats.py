@@ -272,4 +272,4 @@ def cut_repeats(spark: SparkSession, root: str) -> DataFrame:
     done = without_repeats(docs, keep_first=False)
     n, left = F.length("data").cast("long"), F.length("kept")
     return done.select("row.doc_id", n.alias("n_bytes"), (n - left).alias("n_removed"), "n_spans",
-                       F.sha2("kept", 256).alias("kept_sha256"))
+                       F.sha2("kept", 256).alias("kept_sha256"), F.col("kept_text").alias("text"))

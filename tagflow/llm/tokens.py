@@ -16,8 +16,8 @@ MEMORY = 500_000
 _RUN = re.compile(r"\s\s")
 _CUT = re.compile(r"(?<=\S)(?= \S)")
 # Marks that end a word; both vocabularies part them from the letter before.  An apostrophe may join it, and a bar may
-# belong to a special token.
-_MARKS = re.compile(r"""(?<=[A-Za-zÀ-ÖØ-öø-ɏ])[!"#$%&()*+,\-./:;<=>?@\[\\\]^_`{}~]+$""")
+# belong to a special token.  A capital dotted I is left out: lower-cased, it ends in a dot above that goes with the mark.
+_MARKS = re.compile(r"""(?<=[A-Za-zÀ-ÖØ-öø-įı-ɏ])[!"#$%&()*+,\-./:;<=>?@\[\\\]^_`{}~]+$""")
 
 
 def vocabulary(name: str) -> str:

@@ -47,7 +47,8 @@ def _texts():
 
 def test_encoder_equals_whole_text_encoding():
     odd = ["", " ", "  ", " a", "a ", "a  b", "a \n b", " \n  x", "a\n\n b", "it's 'tis", "x\u00a0 y", "a\nB c\n", "<|endoftext|> a",
-           "end. (End), end", "x<|endoftext|>", "a\0 b\nc\0", "x<|endoftext|>. y", "it's. 's, a_b_ é, e\u0301, 5, a5. A-b-, \"q\"? ½! l'!", "a\u0338> b>\u0338"]
+           "end. (End), end", "x<|endoftext|>", "a\0 b\nc\0", "x<|endoftext|>. y", "it's. 's, a_b_ é, e\u0301, 5, a5. A-b-, \"q\"? ½! l'!", "a\u0338> b>\u0338",
+           "TARİHİ, İ. (İ) iİ: ı, į. Į!"]
     for name, spaced in (("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)):
         whole, own = Tokenizer.from_file(vocabulary(name)), Encoder(vocabulary(name), spaced)
         for t in [*odd, *(t for _, t in _texts())]:
