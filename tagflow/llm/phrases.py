@@ -215,13 +215,14 @@ def _count_keys(length: int, held: np.ndarray):
     return run
 
 
-def _count(sizes: dict[int, np.ndarray]):
-    """Count the phrases of each size that are in its set, with their neighbours."""
+def _count(sizes: dict[int, np.ndarray], last: np.ndarray | None = None):
+    """Count the phrases of each size that are in its set, with their neighbours; their last words must be in ``last``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept, size = [], 0
         for ids, places in _places(batches):
             for length, held in sizes.items():
                 at = _of_length(ids, places, length, length, held)
+                at = at if last is None else at[_held(last, ids[at + length - 1])]
                 words = np.zeros((LONGEST, len(at)), "uint64")
                 for i in range(length):
                     words[i] = ids[at + i]
@@ -245,10 +246,10 @@ def _counted(rows: tuple[np.ndarray, ...]) -> pa.RecordBatch:
                                       [*_PLACES, "n", "l1", "l2", "r1", "r2"])
 
 
-def _phrase_counts(runs: DataFrame, sizes: dict[int, np.ndarray]) -> DataFrame:
+def _phrase_counts(runs: DataFrame, sizes: dict[int, np.ndarray], last: np.ndarray | None = None) -> DataFrame:
     """phrase (array of word ids), n, and whether one longer phrase has all its occurrences."""
     schema = ", ".join(f"{c} long" for c in [*_PLACES, "n", "l1", "l2", "r1", "r2"])
-    counted = runs.mapInArrow(_count(sizes), schema).groupBy(_PLACES).agg(
+    counted = runs.mapInArrow(_count(sizes, last), schema).groupBy(_PLACES).agg(
         F.sum("n").alias("n"), F.min("l1").alias("l1"), F.max("l2").alias("l2"), F.min("r1").alias("r1"), F.max("r2").alias("r2"))
     phrase = F.filter(F.array(*_PLACES), lambda w: w != 0)
     inside = ((F.col("l1") == F.col("l2")) & (F.col("l1") != 0)) | ((F.col("r1") == F.col("r2")) & (F.col("r1") != 0))
@@ -277,26 +278,28 @@ def _scores(grown: DataFrame, counts: DataFrame, words: DataFrame) -> DataFrame:
         "lang", "phrase", F.col("n").alias("a"), "cut.l", "cut.r", F.col("total").alias("n"), "cut.score", "inside")
 
 
-def _grow(runs: DataFrame, roots: DataFrame, words: DataFrame, least: int) -> DataFrame | None:
-    """Every frequent phrase that begins with one of these words, scored; none if there is no such phrase."""
-    grown, frontier = None, roots.select("phrase")
+def _grow(runs: DataFrame, roots: DataFrame, ends: DataFrame, words: DataFrame, least: int) -> DataFrame | None:
+    """Every frequent phrase from one of the words ``roots`` to one of ``ends``, scored; none if there is no such phrase."""
+    grown, frontier, last = None, _bits(roots), _bits(ends)
+    first = roots.select(F.col("id").alias("first"))
     for length in range(2, LONGEST + 1):
-        # Most extensions are rare: hashes are counted first, and only those that occur often enough are spelled out.
-        often = runs.mapInArrow(_count_keys(length, _bits(frontier)), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-        counted = _phrase_counts(runs, {length: _bits(often.where(F.col("n") >= least))}).where(F.col("n") >= least)
-        begun = frontier.select(F.col("phrase").alias("begun"))
-        found = stage(counted.join(begun, F.slice("phrase", 1, length - 1) == F.col("begun"), "left_semi"), "phrases")
-        if found.isEmpty():
+        # Most extensions are rare: hashes are counted first, and only phrases that occur often enough are spelled out.
+        often = runs.mapInArrow(_count_keys(length, frontier), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+        frontier = _bits(often.where(F.col("n") >= least))
+        if not frontier.any():
             break
-        grown, frontier = found if grown is None else grown.unionByName(found), found.select("phrase")
+        counted = _phrase_counts(runs, {length: frontier}, last).where(F.col("n") >= least)
+        found = stage(counted.join(first, F.col("phrase")[0] == F.col("first"), "left_semi"), "phrases")
+        grown = found if grown is None else grown.unionByName(found)
     if grown is None:
         return None
-    # A phrase's end begins with another word, so it may not have been counted yet.
-    ends = F.transform(F.sequence(F.lit(2), F.size("phrase") - 1), lambda i: F.slice("phrase", i, F.size("phrase")))
-    ends = grown.where(F.size("phrase") > 2).select(F.explode(ends).alias("phrase")).distinct()
-    held = _bits(ends)
-    counted = _phrase_counts(runs, {length: held for length in range(2, LONGEST)})
-    counts = words.select("phrase", "n").unionByName(grown.select("phrase", "n")).unionByName(counted.select("phrase", "n")).distinct()
+    # Both parts of each cut; single words are known.
+    inner = F.sequence(F.lit(2), F.size("phrase") - 1)
+    parts = F.concat(F.transform(inner, lambda i: F.slice("phrase", F.lit(1), i)), F.transform(inner, lambda i: F.slice("phrase", i, F.size("phrase"))))
+    held = _bits(grown.where(F.size("phrase") > 2).select(F.explode(parts).alias("phrase")).distinct())
+    counts = words.select("phrase", "n")
+    if held.any():
+        counts = counts.unionByName(_phrase_counts(runs, {length: held for length in range(2, LONGEST)}).select("phrase", "n"))
     return stage(_scores(grown, counts, words), "phrase-scores")
 
 
@@ -315,9 +318,10 @@ def collocations(docs: DataFrame, top: int = TOP, least: int = LEAST) -> DataFra
     scores go to the more frequent phrase, then to the first by bytes.
     Languages without such phrases, and empty tables, give no rows.
 
-    No phrase scores above 1000 * n / (count of its first word).  So words are
-    grown into phrases from the highest bound down, and a language is done
-    when no word left has a bound that reaches its last ranked score."""
+    No phrase scores above 1000 * n / (count of its first word), nor above the
+    same for its last word.  So words are grown into phrases from the highest
+    bound down, and a language is done when no word left has a bound that
+    reaches its last ranked score."""
     with arrow_rows(docs.sparkSession, ROWS):
         return _best_first(docs, top, least)
 
@@ -339,16 +343,17 @@ def _best_first(docs: DataFrame, top: int, least: int) -> DataFrame:
     grown, size, done = None, BEGIN * top, levels.groupBy("lang").agg((F.max("level") + 1).alias("done"))
     while True:
         # Down to this level words are grown now: to the last ranked score if there is one, else to so many words.
-        goal = levels.where(F.col("above") < size).groupBy("lang").agg(F.min("level").alias("goal"))
+        goal = levels.where(F.col("above") < size).groupBy("lang").agg(F.min("level").alias("goal"), F.lit(None).cast("int").alias("last"))
         if grown is not None:
             last = grown.withColumn("rank", F.row_number().over(best)).where(F.col("rank") == top)
             last = last.select("lang", _level(F.col("score")).alias("last"))
-            goal = goal.join(last, "lang", "left").select("lang", F.coalesce("last", "goal").alias("goal"))
+            goal = goal.drop("last").join(last, "lang", "left").select("lang", F.coalesce("last", "goal").alias("goal"), "last")
         steps = stage(done.join(goal, "lang"), "phrase-steps")
-        roots = words.join(steps, "lang").where("level >= goal and level < done")
+        placed = words.join(steps, "lang")
+        roots = placed.where("level >= goal and level < done")
         if roots.isEmpty():
             break
-        more = _grow(runs, roots, words, least)
+        more = _grow(runs, roots, placed.where("last is null or level >= last"), words, least)
         if more is not None:
             more = more.where("not inside").drop("inside")
             grown = more if grown is None else grown.unionByName(more)
