@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from hashlib import blake2b
 
@@ -21,7 +22,7 @@ BEGIN, MORE = 4, 8
 SLICE, WORDS, KEPT = 1 << 20, 1 << 16, 1 << 17
 # Word ids in a stored row, and rows given to Python at once.
 ROW, ROWS = 1024, 1000
-# A set of phrases is sent to all tasks as one bit for each of 2**BITS hash values: 8 MB at any size.
+# A set of phrases is sent to all tasks as one bit for each of 2**BITS hash values: 8 MB at most, packed.
 BITS = 26
 _TURN = 13
 
@@ -92,13 +93,16 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _encode(frequent: np.ndarray):
     """Texts as word ids, with a zero wherever phrases end: between pieces, and for words that are not frequent."""
+    sent = _packed(frequent)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _unpacked(sent)
         for b in batches:
             for low, high in _slices(b.column("text")):
                 *_, piece, _, ids = _words(b.column("text")[low:high], b.column("lang")[low:high])
                 if not len(ids):
                     continue
-                ids = np.where(_held(frequent, ids), ids, np.uint64(0))
+                ids = np.where(_held(known, ids), ids, np.uint64(0))
                 cut = np.flatnonzero(piece[1:] != piece[:-1]) + 1
                 ids = np.pad(np.insert(ids, cut, 0), 1)
                 # Single words between zeros are in no phrase, and one zero does for many.
@@ -142,6 +146,15 @@ def _bits(phrases: DataFrame) -> np.ndarray:
     return held
 
 
+def _packed(bits: np.ndarray) -> bytes:
+    """Bits as they travel with a job; few are set in a small set, which then takes little room."""
+    return zlib.compress(bits, 1)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(data), "uint64")
+
+
 def _held(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     slot = keys >> np.uint64(64 - BITS)
     return (bits[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
@@ -190,7 +203,10 @@ def _of_length(ids: np.ndarray, at: np.ndarray, length: int, head: int, held: np
 
 def _count_keys(length: int, held: np.ndarray):
     """Count the one-word extensions of phrases in a set, by hash."""
+    sent = _packed(held)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        begun = _unpacked(sent)
         keys, n = np.zeros(0, "uint64"), np.zeros(0, "int64")
         more, size = [], 0
 
@@ -201,7 +217,7 @@ def _count_keys(length: int, held: np.ndarray):
             return every[order[at]], np.add.reduceat(times[order], at) if len(at) else times
 
         for ids, places in _places(batches):
-            at = _of_length(ids, places, length, length - 1, held)
+            at = _of_length(ids, places, length, length - 1, begun)
             more.append(_key([ids[at + i] for i in range(length)]))
             size += len(at)
             if size > 2 * KEPT:
@@ -217,12 +233,18 @@ def _count_keys(length: int, held: np.ndarray):
 
 def _count(sizes: dict[int, np.ndarray], last: np.ndarray | None = None):
     """Count the phrases of each size that are in its set, with their neighbours; their last words must be in ``last``."""
+    # One set may serve several sizes; it is sent once.
+    sent = {id(held): _packed(held) for held in sizes.values()}
+    sent_of, sent_last = {length: id(held) for length, held in sizes.items()}, None if last is None else _packed(last)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets = {name: _unpacked(data) for name, data in sent.items()}
+        ends = None if sent_last is None else _unpacked(sent_last)
         kept, size = [], 0
         for ids, places in _places(batches):
-            for length, held in sizes.items():
-                at = _of_length(ids, places, length, length, held)
-                at = at if last is None else at[_held(last, ids[at + length - 1])]
+            for length, name in sent_of.items():
+                at = _of_length(ids, places, length, length, sets[name])
+                at = at if ends is None else at[_held(ends, ids[at + length - 1])]
                 words = np.zeros((LONGEST, len(at)), "uint64")
                 for i in range(length):
                     words[i] = ids[at + i]
