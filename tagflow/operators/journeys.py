@@ -55,9 +55,10 @@ def stays(master: DataFrame, locations: DataFrame, crossings: DataFrame) -> Data
 
 def _moves(found: DataFrame, place: list[str]) -> DataFrame:
     """Arrivals and departures of stays: ``place``, time, and 1 in or 1 out."""
-    into = found.select(*place, F.col("start").alias("time"), F.lit(1).alias("arrived"), F.lit(0).alias("departed"))
-    out = found.where("until is not null").select(*place, F.col("until").alias("time"), F.lit(0).alias("arrived"), F.lit(1).alias("departed"))
-    return into.unionByName(out)
+    def move(time: str, arrived: int):
+        return F.struct(F.col(time).alias("time"), F.lit(arrived).alias("arrived"), F.lit(1 - arrived).alias("departed"))
+    both = F.explode(F.array(move("start", 1), move("until", 0)))
+    return found.select(*place, both.alias("move")).select(*place, "move.*").where("time is not null")
 
 
 def stock_ledger(found: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -72,6 +73,32 @@ def stock_ledger(found: DataFrame, catalog: DataFrame) -> DataFrame:
         "hour", *key, (F.col("closing") - F.col("arrived") + F.col("departed")).alias("opening"), "arrived", "departed", "closing")
 
 
+def shelf_times(found: DataFrame, catalog: DataFrame, shelves: DataFrame, begin, end) -> DataFrame:
+    """How much of the time from ``begin`` to ``end`` each product lay on its shelf, from ``stays``.
+
+    ``shelves`` holds upc_nbr, dept_nbr and the shelf's facility and
+    zone_name.  An outage is an unbroken time without any tag of the product
+    there.  A tag that comes as the last one goes leaves no outage.  A product
+    never seen on its shelf has one outage, as long as the whole time."""
+    shelf = small_side(shelves.distinct())
+    place = ["facility", "zone_name"]
+    near = found.where(F.col("start") < end).where(F.col("until").isNull() | (F.col("until") > begin)).join(shelf.select(*place).distinct(), place, "left_semi")
+    there = cat.resolve_products(near, catalog, method_col=None).join(shelf, ["upc_nbr", *place], "left_semi")
+    moves = _moves(there.withColumn("start", F.greatest("start", begin)), ["upc_nbr"]).where(F.col("time") < end)
+    opening = shelf.select("upc_nbr", begin.alias("time"), F.lit(0).alias("arrived"), F.lit(0).alias("departed"))
+    moments = moves.unionByName(opening).groupBy("upc_nbr", "time").agg(F.sum(F.col("arrived") - F.col("departed")).alias("change"))
+    # Written once, as the running count and the gaps read it several times.
+    moments = moments.where((F.col("change") != 0) | (F.col("time") == begin)).checkpoint()
+    counted = seq.running_sum(moments, ["upc_nbr"], ["time"], "change", "tags").drop(seq.CHUNK)
+    gaps = seq.neighbors(counted, ["upc_nbr"], "time", carry=[], prev=False)
+    gone = F.when(F.col("tags") == 0, seconds_between(F.coalesce("_next.time", end), "time"))
+    # Whole microseconds add up exactly, in whatever order.
+    out = gaps.groupBy("upc_nbr").agg(F.coalesce(F.sum(F.round(gone * US).cast("long")), F.lit(0)).alias("out_us"),
+                                      F.count(gone).alias("outages"), F.coalesce(F.max(gone), F.lit(0.0)).alias("longest_outage_s"))
+    whole = micros(end) - micros(begin)
+    return shelf.join(out, "upc_nbr").select("upc_nbr", "dept_nbr", ((whole - F.col("out_us")) / whole).alias("availability"), "outages", "longest_outage_s")
+
+
 def crowded_hours(locations: DataFrame, capacity: DataFrame) -> DataFrame:
     """Hours in which a zone holds more tags than its capacity at any moment, with the highest count.
 

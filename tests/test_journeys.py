@@ -6,7 +6,7 @@ from oracle import check
 from tagflow.operators import journeys as jn
 from tagflow.plans import journey_jobs
 
-JOBS = ["trace_items", "stock_ledger_hourly", "zone_capacity_alerts", "dwell_before_exit"]
+JOBS = ["trace_items", "stock_ledger_hourly", "zone_capacity_alerts", "dwell_before_exit", "shelf_availability", "clean_location_history"]
 
 
 @pytest.mark.parametrize("name", JOBS)
