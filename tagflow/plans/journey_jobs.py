@@ -8,6 +8,7 @@ from tagflow.functions.times import as_timestamp
 from tagflow.operators import journeys as jn
 from tagflow.operators import repair
 from tagflow.plans import settings
+from tagflow.session import checkpoint_root
 from tagflow.sources.catalog import catalog_table
 from tagflow.sources.tables import Tables
 
@@ -38,6 +39,7 @@ def dwell_before_exit(spark: SparkSession, root: str) -> DataFrame:
 
 def shelf_availability(spark: SparkSession, root: str, begin: str = settings.BATCH_ORIGIN, end: str = settings.AS_OF) -> DataFrame:
     """How much of the day each product lay on its department's shelf, and how often and how long it was out."""
+    checkpoint_root(spark)
     t = Tables(spark, root)
     home = t.dept.where("facility is not null and zone_name is not null").select("dept_nbr", "facility", "zone_name")
     shelves = t.item_master.select("upc_nbr", "dept_nbr").join(home, "dept_nbr")
