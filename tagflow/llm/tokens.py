@@ -6,6 +6,7 @@ import os
 import re
 from array import array
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -70,15 +71,25 @@ class Encoder:
         # The tasks of an executor already use all its cores.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer, self.spaced = Tokenizer.from_file(path), spaced
-        self.whole = any(" " in t.content for t in self.tokenizer.get_added_tokens_decoder().values())
+        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.whole = any(" " in t for t in special)
+        normalizer = self.tokenizer.normalizer
+        self.uncased, self.special = normalizer is not None and normalizer.normalize_str("A") == "a", [t.lower() for t in special]
         self.pieces = _Known(self.tokenizer, _Known(self.tokenizer))
 
+    def _lowered(self, text: str) -> str:
+        """The text with A-Z in lower case, so that a word is met in one spelling; unchanged where its ids might differ."""
+        low = text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")
+        # A small letter may join an accent that a capital does not, and a special token counts only as it is written.
+        return low if is_normalized("NFC", low) and not any(t in low for t in self.special) else text
+
     def encode(self, text: str | None) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers (null: none)."""
         if self.whole:
             return array("I", self.tokenizer.encode(text or "", add_special_tokens=False).ids).tobytes()
         text = text or ""
         if not self.spaced:
+            text = self._lowered(text) if self.uncased else text
             return self.pieces.join(text.replace("\n", " ").split(" "))
         if "\0" in text or _RUN.search(text):
             return self.pieces.join(_CUT.split(text))

@@ -62,6 +62,15 @@ def test_encoder_with_a_full_memory_equals_whole_text_encoding(monkeypatch):
         assert ids_of(own.encode(t)).tolist() == whole.encode(t, add_special_tokens=False).ids
 
 
+def test_capitals_are_looked_up_as_small_letters_unless_ids_differ():
+    whole, own = Tokenizer.from_file(vocabulary("word_bpe_49k.json")), Encoder(vocabulary("word_bpe_49k.json"), False)
+    own.encode("Shelf SHELF shelf")
+    assert len(own.pieces) == 1
+    # Made-up texts: letters that an accent joins only in one case, and special tokens in capitals.
+    for t in ("H\u0331AT h\u0331at", "I\u0307 \u0130 A\u030a", "<|ENDOFTEXT|> <|endoftext|> End", "ÉCOLE École ΣΑΣ", "IT'S It's"):
+        assert ids_of(own.encode(t)).tolist() == whole.encode(t, add_special_tokens=False).ids
+
+
 def test_similar_documents_match_brute_force(docs):
     sets = []
     for _, t in _texts():
