@@ -24,6 +24,8 @@ SLICE, WORDS, KEPT = 1 << 20, 1 << 16, 1 << 17
 ROW, ROWS = 1024, 1000
 # A set of phrases is sent to all tasks as one bit for each of 2**BITS hash values: 8 MB at most, packed.
 BITS = 26
+# Hashes travel in groups that share their first GROUP bits.
+GROUP = 12
 _TURN = 13
 
 _LOWER = np.arange(256, dtype="uint8")
@@ -201,6 +203,42 @@ def _of_length(ids: np.ndarray, at: np.ndarray, length: int, head: int, held: np
     return at[_held(held, _key([ids[at + i] for i in range(head)]))]
 
 
+def _grouped(keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    """Sorted hashes and their counts, one row for each group: the 32 bits after the shared ones tell hashes apart."""
+    group = (keys >> np.uint64(64 - GROUP)).astype("int32")
+    at = np.flatnonzero(np.append(True, group[1:] != group[:-1])[:len(keys)])
+    bounds = pa.py_buffer((np.append(at, len(keys)) * 4).astype("int32"))
+    rest, times = (keys >> np.uint64(32 - GROUP)).astype("uint32"), np.minimum(n, (1 << 32) - 1).astype("uint32")
+    columns = (pa.Array.from_buffers(pa.binary(), len(at), [None, bounds, pa.py_buffer(x)]) for x in (rest, times))
+    return pa.RecordBatch.from_arrays([pa.array(group[at]), *columns], ["part", "keys", "n"])
+
+
+def _often(least: int):
+    """The hashes that occur ``least`` times or more, from rows sorted by group."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def solve() -> pa.RecordBatch:
+            keys, times = (np.frombuffer(b"".join(x), "uint32") for x in (rest, n))
+            order = keys.argsort()
+            keys = keys[order]
+            at = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+            found = keys[at[np.add.reduceat(times[order].astype("int64"), at) >= least]].astype("uint64")
+            found = np.uint64(part) << np.uint64(64 - GROUP) | found << np.uint64(32 - GROUP)
+            return pa.RecordBatch.from_arrays([pa.array(found.view("int64"))], ["key"])
+
+        part, rest, n = None, [], []
+        for b in batches:
+            for own, *both in zip(*(b.column(c).to_pylist() for c in ("part", "keys", "n"))):
+                if own != part and rest:
+                    yield solve()
+                    rest, n = [], []
+                part = own
+                rest.append(both[0])
+                n.append(both[1])
+        if rest:
+            yield solve()
+    return run
+
+
 def _count_keys(length: int, held: np.ndarray):
     """Count the one-word extensions of phrases in a set, by hash."""
     sent = _packed(held)
@@ -224,10 +262,9 @@ def _count_keys(length: int, held: np.ndarray):
                 keys, n = merged()
                 more, size = [], 0
                 if len(keys) > 4 * KEPT:
-                    yield pa.RecordBatch.from_arrays([pa.array(keys.view("int64")), pa.array(n)], ["key", "n"])
+                    yield _grouped(keys, n)
                     keys, n = keys[:0], n[:0]
-        keys, n = merged()
-        yield pa.RecordBatch.from_arrays([pa.array(keys.view("int64")), pa.array(n)], ["key", "n"])
+        yield _grouped(*merged())
     return run
 
 
@@ -306,8 +343,8 @@ def _grow(runs: DataFrame, roots: DataFrame, ends: DataFrame, words: DataFrame,
     first = roots.select(F.col("id").alias("first"))
     for length in range(2, LONGEST + 1):
         # Most extensions are rare: hashes are counted first, and only phrases that occur often enough are spelled out.
-        often = runs.mapInArrow(_count_keys(length, frontier), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-        frontier = _bits(often.where(F.col("n") >= least))
+        hashes = runs.mapInArrow(_count_keys(length, frontier), "part int, keys binary, n binary")
+        frontier = _bits(hashes.repartition("part").sortWithinPartitions("part").mapInArrow(_often(least), "key long"))
         if not frontier.any():
             break
         counted = _phrase_counts(runs, {length: frontier}, last).where(F.col("n") >= least)

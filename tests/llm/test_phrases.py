@@ -4,6 +4,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tagflow.llm import phrases
@@ -67,3 +68,13 @@ def test_phrases_equal_brute_force(spark, monkeypatch, top, begin, piece):
 def test_texts_without_frequent_phrases_give_no_rows(spark):
     for rows in ([], [(1, "one two three", "en", None), (2, None, None, None)]):
         assert phrases.collocations(spark.createDataFrame(rows, SCHEMA)).count() == 0
+
+
+def test_hashes_travel_packed_and_are_summed_over_tasks():
+    keys = np.unique(np.random.default_rng(1).integers(0, 1 << 63, 100_000).astype("uint64") * np.uint64(2))
+    once = np.ones(len(keys), "int64")
+    sent = [phrases._grouped(keys, once), phrases._grouped(keys[::2], once[::2])]
+    assert sum(b.nbytes for b in sent) < 10 * 1.5 * len(keys)
+    dealt = pa.Table.from_batches(sent).sort_by("part").to_batches()
+    found = np.concatenate([b.column("key").to_numpy() for b in phrases._often(2)(iter(dealt))]).view("uint64")
+    assert (np.sort(found) >> np.uint64(20)).tolist() == (keys[::2] >> np.uint64(20)).tolist()
