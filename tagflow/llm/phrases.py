@@ -16,8 +16,9 @@ from tagflow.llm.common import arrow_rows, read, stage
 from tagflow.llm.hashing import Rolling, mixed
 
 TOP, LEAST, LONGEST = 2000, 100, 5
-# Words are grown into phrases in steps: first as many, per language, as BEGIN times the phrases wanted, then MORE times as many.
-BEGIN, MORE = 4, 8
+# Words are grown into phrases in steps: first those up to 2**BEGIN times as frequent as the rarest, then with MORE times the exponent.
+BEGIN, MORE = 3, 2
+LEVELS = 4
 # Bytes of text and words handled together, and counts kept before they are handed on.
 SLICE, WORDS, KEPT = 1 << 20, 1 << 16, 1 << 17
 # Word ids in a stored row, and rows given to Python at once.
@@ -318,8 +319,8 @@ def _phrase_counts(runs: DataFrame, sizes: dict[int, np.ndarray], last: np.ndarr
 # ---------------------------------------------------------------- search
 
 def _level(bound: Column) -> Column:
-    """Bounds in steps of about a fifth, so that a short table tells how many words are above each."""
-    return F.floor(F.log2(bound.cast("double")) * 4).cast("int")
+    """Bounds in steps of about a fifth, LEVELS for each doubling."""
+    return F.floor(F.log2(bound.cast("double")) * LEVELS).cast("int")
 
 
 def _scores(grown: DataFrame, counts: DataFrame, words: DataFrame) -> DataFrame:
@@ -395,19 +396,18 @@ def _best_first(docs: DataFrame, top: int, least: int) -> DataFrame:
     words = stage(frequent.withColumn("phrase", F.array("id")), "phrase-roots")
     runs = stage(texts.mapInArrow(_encode(_bits(words)), "ids binary"), "phrase-runs")
 
-    above = Window.partitionBy("lang").orderBy(F.desc("level"))
-    levels = words.groupBy("lang", "level").agg(F.count("*").alias("words")).withColumn("above", F.sum("words").over(above) - F.col("words"))
-    levels = stage(levels, "phrase-levels")
+    levels = stage(words.select("lang", "level").distinct(), "phrase-levels")
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"))
-    grown, size, done = None, BEGIN * top, levels.groupBy("lang").agg((F.max("level") + 1).alias("done"))
+    grown, doublings, done = None, BEGIN, levels.groupBy("lang").agg(F.max("level").alias("highest"), (F.max("level") + 1).alias("done"))
     while True:
-        # Down to this level words are grown now: to the last ranked score if there is one, else to so many words.
-        goal = levels.where(F.col("above") < size).groupBy("lang").agg(F.min("level").alias("goal"), F.lit(None).cast("int").alias("last"))
+        # Down to this level words are grown now, but not below the last ranked score.  Frequent words come late, as
+        # they are in many phrases by chance, more in a larger corpus, and these score too low to be ranked.
+        left = levels.join(done, "lang").where("level < done").groupBy("lang", "highest", "done").agg(F.max("level").alias("next"))
+        goal, last = F.least(F.col("highest") - LEVELS * doublings, "next"), F.lit(None).cast("int")
         if grown is not None:
-            last = grown.withColumn("rank", F.row_number().over(best)).where(F.col("rank") == top)
-            last = last.select("lang", _level(F.col("score")).alias("last"))
-            goal = goal.drop("last").join(last, "lang", "left").select("lang", F.coalesce("last", "goal").alias("goal"), "last")
-        steps = stage(done.join(goal, "lang"), "phrase-steps")
+            ranked = grown.withColumn("rank", F.row_number().over(best)).where(F.col("rank") == top)
+            left, last = left.join(ranked.select("lang", _level(F.col("score")).alias("last")), "lang", "left"), F.col("last")
+        steps = stage(left.select("lang", "highest", "done", F.greatest(goal, last).alias("goal"), last.alias("last")), "phrase-steps")
         placed = words.join(steps, "lang")
         roots = placed.where("level >= goal and level < done")
         if roots.isEmpty():
@@ -416,7 +416,7 @@ def _best_first(docs: DataFrame, top: int, least: int) -> DataFrame:
         if more is not None:
             more = more.where("not inside").drop("inside")
             grown = more if grown is None else grown.unionByName(more)
-        done, size = steps.select("lang", F.least("done", "goal").alias("done")), size * MORE
+        done, doublings = steps.select("lang", "highest", F.least("done", "goal").alias("done")), doublings * MORE
     if grown is None:
         return docs.sparkSession.createDataFrame([], "lang string, rank int, phrase string, a long, l long, r long, n long, score long")
     near = grown.withColumn("rank", F.rank().over(best)).where(F.col("rank") <= top)

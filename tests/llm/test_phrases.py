@@ -65,6 +65,24 @@ def test_phrases_equal_brute_force(spark, monkeypatch, top, begin, piece):
     assert sorted(map(tuple, got.collect())) == _expected(rows, top, 9)
 
 
+def test_frequent_words_are_not_grown_once_enough_phrases_rank(spark, monkeypatch):
+    """Rare words without phrases come first, then words found only in pairs; the frequent ones meet by chance."""
+    r = np.random.default_rng(7)
+    parts = [f"lone{i}" for i in range(30)] * 10 + [f"left{i} right{i}" for i in range(10)] * 20
+    parts += [" ".join(r.choice(["x", "y", "z"], 6)) for _ in range(1000)]
+    rows = [(i, ". ".join(parts[i::50]), "en", None) for i in range(50)]
+    grown, grow = set(), phrases._grow
+
+    def watched(runs, roots, ends, words, least):
+        grown.update(x.word for x in roots.select("word").collect())
+        return grow(runs, roots, ends, words, least)
+
+    monkeypatch.setattr(phrases, "_grow", watched)
+    got = phrases.collocations(spark.createDataFrame(rows, SCHEMA), 5, 9)
+    assert sorted(map(tuple, got.collect())) == _expected(rows, 5, 9)
+    assert {"left0", "right9"} <= grown and not grown & {"x", "y", "z"}
+
+
 def test_texts_without_frequent_phrases_give_no_rows(spark):
     for rows in ([], [(1, "one two three", "en", None), (2, None, None, None)]):
         assert phrases.collocations(spark.createDataFrame(rows, SCHEMA)).count() == 0
